@@ -1,7 +1,8 @@
 """Clustering coefficients from ordered neighbor lists and triangle counts.
 
-Whole-graph figures are one-row DataFrames; combining two of them is a
-``crossJoin`` of single rows, which Spark plans as a broadcast of one row.
+Whole-graph figures are one-row DataFrames.  They are combined by
+:func:`side_by_side`, a union and a one-group aggregate, so no join is
+planned for them.
 """
 
 from __future__ import annotations
@@ -42,6 +43,28 @@ def vertex_count(fonl: DataFrame) -> DataFrame:
     return fonl.agg(F.count(F.lit(1)).alias("vertices"))
 
 
+def side_by_side(*one_row: DataFrame) -> DataFrame:
+    """Put the columns of several one-row DataFrames into one row."""
+    columns = [c for df in one_row for c in df.columns]
+    types = _column_types(one_row)
+    parts = [
+        df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns])
+        for df in one_row
+    ]
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def _column_types(frames) -> dict:
+    out = {}
+    for df in frames:
+        for c, t in df.dtypes:
+            out[c] = t
+    return out
+
+
 def global_clustering(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     """Whole-graph figures: ``vertices, triangles, gcc, gcc_pairs``.
 
@@ -53,7 +76,7 @@ def global_clustering(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     n = F.col("vertices").cast("double")
     pairs = n * (n - 1.0)
     small = F.col("vertices") < 2
-    return vertices.crossJoin(triangles).select(
+    return side_by_side(vertices, triangles).select(
         "vertices",
         "triangles",
         F.when(small, F.lit(0.0)).otherwise(F.col("triangles").cast("double") / pairs).alias("gcc"),
@@ -70,7 +93,7 @@ def wedge_count(degrees: DataFrame) -> DataFrame:
 def transitivity(triangles: DataFrame, wedges: DataFrame) -> DataFrame:
     """Textbook global clustering: ``triangles, wedges, transitivity = 3T / wedges``
     (0 without wedges)."""
-    return triangles.crossJoin(wedges).select(
+    return side_by_side(triangles, wedges).select(
         "triangles", "wedges", safe_ratio(3 * F.col("triangles"), F.col("wedges")).alias("transitivity")
     )
 

@@ -25,7 +25,11 @@ ARC_COLUMNS = ("src", "dst")
 
 def arcs_from(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Arcs ``src, dst`` (bigint) from two columns of a table; rows with a
-    null endpoint are left out."""
+    null endpoint are left out.
+
+    The operators also accept other orderable vertex types, such as
+    ``struct<graph, id>`` to process many graphs in one run.
+    """
     return df.select(F.col(src).cast("long").alias("src"), F.col(dst).cast("long").alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
@@ -187,7 +191,7 @@ def _pack_lists(vertices: DataFrame, oriented: DataFrame) -> DataFrame:
     neighbors, sorted by rank.  Vertices without higher neighbors keep their
     row with an empty list.  One shuffle over ``vertices`` plus the oriented
     edges; each collected list holds only higher-ranked neighbors."""
-    entry_type = "struct<degree:bigint,vertex:bigint>"
+    entry_type = oriented.schema["dst_rank"].dataType
     rows = vertices.select(
         "vertex", F.col("degree").cast("long").alias("degree"), F.lit(None).cast(entry_type).alias("entry")
     ).unionByName(

@@ -121,16 +121,24 @@ def directed_local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_clustering_of(read_follow_arcs(spark, data_dir), symmetrize=False)
 
 
-# Shared SQL building blocks over the follows table.
-_SYM_ARCS = """
-arcs AS (
-  SELECT follower_id AS s, followee_id AS d FROM follows
-  WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL
-  UNION
-  SELECT followee_id, follower_id FROM follows
-  WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL
-),
+# Follow arcs with both ids known, as SQL rows (s, d).
+FOLLOW_ARCS_SQL = (
+    "SELECT follower_id AS s, followee_id AS d FROM follows "
+    "WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL"
+)
+
+
+def graph_ctes(source: str) -> str:
+    """SQL common table expressions over arcs ``(s, d)`` given by ``source``:
+    symmetrized distinct ``arcs``, project degrees ``deg`` (a self-loop counts
+    1), simple ``edges`` (u < v) and degrees ``k``, higher neighbors ``h``,
+    triangles ``tri`` (found once, ordered by rank) and per-vertex ``counts``."""
+    return f"""
+src AS ({source}),
+arcs AS (SELECT s, d FROM src UNION SELECT d, s FROM src),
 deg AS (SELECT s AS v, count(*) AS d FROM arcs GROUP BY s),
+edges AS (SELECT s AS u, d AS v FROM arcs WHERE s < d),
+k AS (SELECT s AS v, count(*) AS k FROM arcs WHERE s <> d GROUP BY s),
 h AS (
   SELECT a.d AS v, a.s AS w FROM arcs a
   JOIN deg dv ON dv.v = a.d JOIN deg dw ON dw.v = a.s
@@ -149,6 +157,20 @@ credit AS (
 counts AS (SELECT v, count(*) AS t FROM credit GROUP BY v)
 """
 
+
+def local_clustering_sql(source: str) -> str:
+    """SQL of the per-vertex result ``vertex, degree, triangles, lcc`` over arcs ``source``."""
+    return f"""
+WITH {graph_ctes(source)}
+SELECT deg.v AS vertex, deg.d AS degree, CAST(coalesce(counts.t, 0) AS BIGINT) AS triangles,
+       CASE WHEN deg.d < 2 THEN 0.0
+            ELSE 2.0 * coalesce(counts.t, 0) / (CAST(deg.d AS DOUBLE) * (deg.d - 1)) END AS lcc
+FROM deg LEFT JOIN counts ON counts.v = deg.v
+"""
+
+
+_SYM_ARCS = graph_ctes(FOLLOW_ARCS_SQL)
+
 NEIGHBOR_LISTS_SQL = """
 SELECT follower_id AS vertex,
        list_sort(list(DISTINCT followee_id)) AS neighbors
@@ -190,13 +212,7 @@ WITH {_SYM_ARCS}
 SELECT CAST(count(*) AS BIGINT) AS triangles FROM tri
 """
 
-LOCAL_CLUSTERING_SQL = f"""
-WITH {_SYM_ARCS}
-SELECT deg.v AS vertex, deg.d AS degree, CAST(coalesce(counts.t, 0) AS BIGINT) AS triangles,
-       CASE WHEN deg.d < 2 THEN 0.0
-            ELSE 2.0 * coalesce(counts.t, 0) / (CAST(deg.d AS DOUBLE) * (deg.d - 1)) END AS lcc
-FROM deg LEFT JOIN counts ON counts.v = deg.v
-"""
+LOCAL_CLUSTERING_SQL = local_clustering_sql(FOLLOW_ARCS_SQL)
 
 GLOBAL_CLUSTERING_SQL = f"""
 WITH {_SYM_ARCS},

@@ -26,6 +26,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if v is pd.NA or v is pd.NaT:
+        return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
