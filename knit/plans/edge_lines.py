@@ -15,6 +15,7 @@ from knit.operators import graph as G
 from knit.operators import triangles as T
 from knit.sources import edge_text
 from knit.sources import sinks
+from knit.plans.follow_graph import graph_ctes, local_clustering_sql
 from knit.sources.tables import read_table
 
 
@@ -137,3 +138,30 @@ def write_global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fonl = G.ordered_neighbor_lists(_parsed_arcs(spark, data_dir))
     sinks.write_global_summary(C.global_clustering(C.vertex_count(fonl), T.total_triangles(fonl)), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+_PARSED_ARCS_SQL = (
+    "SELECT src AS s, dst AS d FROM (" + EDGE_LINES_INGEST_SQL + ")"
+)
+
+EDGE_LINES_LOCAL_CLUSTERING_SQL = local_clustering_sql(_PARSED_ARCS_SQL)
+
+CLUSTERING_JOB_SQL = EDGE_LINES_LOCAL_CLUSTERING_SQL
+
+GLOBAL_SUMMARY_LINE_SQL = f"""
+WITH {graph_ctes(_PARSED_ARCS_SQL)},
+n AS (SELECT count(*) AS n FROM deg),
+t AS (SELECT count(*) AS t FROM tri)
+SELECT 'RESULT: Global correlation coefficient:' ||
+       printf('%.5f', CASE WHEN n < 2 THEN 0.0 ELSE t / (CAST(n AS DOUBLE) * (n - 1)) END) AS line
+FROM n, t
+"""
+
+PER_FILE_CLUSTERING_SQL = f"""
+WITH {graph_ctes("SELECT file_name || '|' || CAST(src AS VARCHAR) AS s, file_name || '|' || CAST(dst AS VARCHAR) AS d FROM (" + EDGE_LINES_INGEST_SQL + ")")},
+n AS (SELECT split_part(v, '|', 1) AS file_name, count(*) AS n FROM deg GROUP BY 1),
+t AS (SELECT split_part(a, '|', 1) AS file_name, count(*) AS t FROM tri GROUP BY 1)
+SELECT n.file_name, n.n AS vertices, CAST(coalesce(t.t, 0) AS BIGINT) AS triangles,
+       CASE WHEN n < 2 THEN 0.0 ELSE coalesce(t.t, 0) / (CAST(n AS DOUBLE) * (n - 1)) END AS gcc,
+       CASE WHEN n < 2 THEN 0.0 ELSE 2.0 * coalesce(t.t, 0) / (CAST(n AS DOUBLE) * (n - 1)) END AS gcc_pairs
+FROM n LEFT JOIN t USING (file_name)
+"""

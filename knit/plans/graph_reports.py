@@ -819,3 +819,19 @@ per AS (
 SELECT month, edges, triangles, wedges, CASE WHEN wedges = 0 THEN 0.0 ELSE 3.0 * triangles / wedges END AS transitivity
 FROM per
 """
+
+CLUSTERING_BY_ORIGIN_SQL = f"""
+WITH {graph_ctes(
+    "SELECT origin || '|' || CAST(follower_id AS VARCHAR) AS s, origin || '|' || CAST(followee_id AS VARCHAR) AS d "
+    "FROM follows WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL AND follower_id <> followee_id"
+)},
+kk AS (
+  SELECT split_part(v, '|', 1) AS origin, count(*) AS vertices, CAST(sum(k) // 2 AS BIGINT) AS edges,
+         sum(k * (k - 1) // 2) AS wedges
+  FROM k GROUP BY 1
+),
+t AS (SELECT split_part(a, '|', 1) AS origin, count(*) AS t FROM tri GROUP BY 1)
+SELECT kk.origin, vertices, edges, CAST(coalesce(t.t, 0) AS BIGINT) AS triangles,
+       CASE WHEN wedges = 0 THEN 0.0 ELSE 3.0 * coalesce(t.t, 0) / wedges END AS transitivity
+FROM kk LEFT JOIN t USING (origin)
+"""
