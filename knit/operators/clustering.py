@@ -19,15 +19,16 @@ def lcc_column(degree: str = "degree", triangles: str = "triangles"):
     return F.when(F.col(degree) < 2, F.lit(0.0)).otherwise(2.0 * F.col(triangles).cast("double") / (d * (d - 1.0)))
 
 
-def local_clustering(fonl: DataFrame, counts: DataFrame) -> DataFrame:
-    """Local clustering of every vertex with an ordered neighbor list:
+def local_clustering(vertices: DataFrame, counts: DataFrame) -> DataFrame:
+    """Local clustering of every vertex of ``vertices`` (``vertex, degree``; the
+    ordered neighbor lists or the degree table they were built from):
     ``vertex, degree, triangles, lcc``.
 
     ``triangles`` is 0 where the vertex has no triangle (left join); ``lcc`` is
     ``2 t / (d (d - 1))`` and 0 when ``d < 2``.
     """
     return (
-        fonl.select("vertex", "degree")
+        vertices.select("vertex", "degree")
         .join(counts, "vertex", "left")
         .select(
             "vertex",
@@ -38,9 +39,9 @@ def local_clustering(fonl: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def vertex_count(fonl: DataFrame) -> DataFrame:
-    """One row ``vertices``: the number of ordered-neighbor-list rows."""
-    return fonl.agg(F.count(F.lit(1)).alias("vertices"))
+def vertex_count(vertices: DataFrame) -> DataFrame:
+    """One row ``vertices``: the number of rows (vertices) of a vertex table."""
+    return vertices.agg(F.count(F.lit(1)).alias("vertices"))
 
 
 def side_by_side(*one_row: DataFrame) -> DataFrame:

@@ -57,10 +57,24 @@ def distinct_arcs(arcs: DataFrame, symmetrize: bool = False, drop_self_loops: bo
     return a.distinct()
 
 
+def _known(df: DataFrame, *columns: str) -> DataFrame:
+    """State that ``columns`` are never null.
+
+    Joins infer such filters by themselves and push them below the shuffle of
+    their input; stating them on an intermediate that several consumers share
+    keeps its plan identical everywhere, so Spark computes it once and reuses
+    the shuffle output instead of recomputing it per consumer.
+    """
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def undirected_edges(arcs: DataFrame) -> DataFrame:
     """The simple undirected graph: one row ``u < v`` per pair joined by an arc
     in either direction; self-loops and repeats are ignored."""
-    return (
+    edges = (
         arcs.where(F.col("src") != F.col("dst"))
         .select(
             F.least("src", "dst").alias("u"),
@@ -68,6 +82,7 @@ def undirected_edges(arcs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    return _known(edges, "u", "v")
 
 
 def edge_endpoints(edges: DataFrame) -> DataFrame:
@@ -114,9 +129,23 @@ def symmetric_degrees(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
 
 
-def simple_degrees(edges: DataFrame) -> DataFrame:
-    """``vertex, degree`` of the undirected simple graph given as edges ``u < v``."""
-    return symmetric_degrees(edge_endpoints(edges))
+def simple_degrees(edges: DataFrame, loops: DataFrame | None = None) -> DataFrame:
+    """``vertex, degree`` of the undirected simple graph given as edges ``u < v``.
+
+    ``loops`` (a ``vertex`` column of distinct self-loop vertices) adds one to
+    the degree of each such vertex, as the clustering job counts them.
+    """
+    ends = edges.select(
+        F.inline(F.array(F.struct(F.col("u").alias("vertex")), F.struct(F.col("v").alias("vertex"))))
+    )
+    if loops is not None:
+        ends = ends.unionByName(loops.select("vertex"))
+    return _known(ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree")), "vertex")
+
+
+def self_loop_vertices(arcs: DataFrame) -> DataFrame:
+    """Distinct vertices with a self-loop: ``vertex``."""
+    return _known(arcs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("vertex")).distinct(), "vertex")
 
 
 def neighbor_degrees(arcs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
@@ -161,9 +190,13 @@ def orient_edges(arcs: DataFrame, symmetrize: bool = True, drop_self_loops: bool
     """
     if not symmetrize:
         return _directed_oriented(arcs)
-    a = distinct_arcs(arcs, symmetrize=True, drop_self_loops=drop_self_loops)
-    deg = symmetric_degrees(a)
-    e = _ranked_edges(a.where(F.col("src") < F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v")), deg)
+    edges = undirected_edges(arcs)
+    deg = simple_degrees(edges, None if drop_self_loops else self_loop_vertices(arcs))
+    return _oriented(edges, deg)
+
+
+def _oriented(edges: DataFrame, deg: DataFrame) -> DataFrame:
+    e = _ranked_edges(edges, deg)
     u_low = F.col("ru") < F.col("rv")
     return e.select(
         F.when(u_low, F.col("u")).otherwise(F.col("v")).alias("src"),
@@ -202,9 +235,29 @@ def _pack_lists(vertices: DataFrame, oriented: DataFrame) -> DataFrame:
     packed = rows.groupBy("vertex").agg(
         F.max("degree").alias("degree"), F.sort_array(F.collect_list("entry")).alias("ranked")
     )
-    return packed.where(F.col("degree").isNotNull()).select(
+    fonl = packed.where(F.col("degree").isNotNull()).select(
         "vertex", "degree", F.col("ranked.vertex").alias("higher")
     )
+    return _known(fonl, "vertex")
+
+
+def fonl_parts(arcs: DataFrame, symmetrize: bool = True, drop_self_loops: bool = False):
+    """``(fonl, vertices)``: the ordered neighbor lists and the ``vertex,
+    degree`` table they were built from (one row per list).
+
+    Jobs that need both use the pair, so Spark reads the shared degree
+    aggregation once instead of re-aggregating the lists.
+    """
+    if symmetrize:
+        edges = undirected_edges(arcs)
+        deg = simple_degrees(edges, None if drop_self_loops else self_loop_vertices(arcs))
+        return _pack_lists(deg, _oriented(edges, deg)), deg
+    a = arcs.select("src", "dst").distinct()
+    deg = _known(
+        vertex_degrees(a).where(F.col("in_degree") > 0).select("vertex", F.col("in_degree").alias("degree")),
+        "vertex",
+    )
+    return _pack_lists(deg, _directed_oriented(a)), deg
 
 
 def ordered_neighbor_lists(arcs: DataFrame, symmetrize: bool = True, drop_self_loops: bool = False) -> DataFrame:
@@ -220,14 +273,7 @@ def ordered_neighbor_lists(arcs: DataFrame, symmetrize: bool = True, drop_self_l
     lists in-neighbors ``u`` with ``(out(u), u) > (in(v), v)``, sorted by
     ``(out(u), u)``.
     """
-    if symmetrize:
-        a = distinct_arcs(arcs, symmetrize=True, drop_self_loops=drop_self_loops)
-        deg = symmetric_degrees(a)
-        oriented = orient_edges(arcs, symmetrize=True, drop_self_loops=drop_self_loops)
-        return _pack_lists(deg, oriented)
-    a = arcs.select("src", "dst").distinct()
-    deg = vertex_degrees(a).where(F.col("in_degree") > 0).select("vertex", F.col("in_degree").alias("degree"))
-    return _pack_lists(deg, _directed_oriented(a))
+    return fonl_parts(arcs, symmetrize, drop_self_loops)[0]
 
 
 def rank_of(degree: Column, vertex: Column) -> Column:

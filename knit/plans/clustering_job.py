@@ -45,7 +45,7 @@ class JobResult:
 
 
 def _results(arcs: DataFrame, symmetrize: bool, drop_self_loops: bool):
-    fonl = G.ordered_neighbor_lists(arcs, symmetrize=symmetrize, drop_self_loops=drop_self_loops)
+    fonl, _ = G.fonl_parts(arcs, symmetrize=symmetrize, drop_self_loops=drop_self_loops)
     fonl = fonl.persist(StorageLevel.MEMORY_AND_DISK)
     counts = T.vertex_triangle_counts(fonl).persist(StorageLevel.MEMORY_AND_DISK)
     local = C.local_clustering(fonl, counts)

@@ -85,19 +85,19 @@ def total_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the number of accounts in the follow graph."""
-    return C.vertex_count(follow_fonl(spark, data_dir))
+    return C.vertex_count(G.fonl_parts(read_follow_arcs(spark, data_dir))[1])
 
 
 def local_clustering_of(arcs: DataFrame, symmetrize: bool = True, drop_self_loops: bool = False) -> DataFrame:
     """``vertex, degree, triangles, lcc`` of any arc table."""
-    fonl = G.ordered_neighbor_lists(arcs, symmetrize=symmetrize, drop_self_loops=drop_self_loops)
-    return C.local_clustering(fonl, T.vertex_triangle_counts(fonl))
+    fonl, vertices = G.fonl_parts(arcs, symmetrize=symmetrize, drop_self_loops=drop_self_loops)
+    return C.local_clustering(vertices, T.vertex_triangle_counts(fonl))
 
 
 def global_clustering_of(arcs: DataFrame) -> DataFrame:
     """``vertices, triangles, gcc, gcc_pairs`` of any arc table (symmetrized)."""
-    fonl = G.ordered_neighbor_lists(arcs)
-    return C.global_clustering(C.vertex_count(fonl), T.total_triangles(fonl))
+    fonl, vertices = G.fonl_parts(arcs)
+    return C.global_clustering(C.vertex_count(vertices), T.total_triangles(fonl))
 
 
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
