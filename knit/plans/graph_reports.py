@@ -349,16 +349,16 @@ def current_members(group_members: DataFrame) -> DataFrame:
     return group_members.where(F.col("left_at").isNull()).select("group_id", "account_id").distinct()
 
 
-def group_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly each group's current members follow each other:
-    ``group_id, members, edges, triangles, density, transitivity``.
+def cohesion(membership: DataFrame, arcs: DataFrame) -> DataFrame:
+    """How tightly the members of each group are tied among themselves:
+    ``group_id, members, edges, triangles, density, transitivity`` for a
+    membership table ``group_id, account_id`` (distinct rows) and follow arcs.
 
     Ties inside a group are found by joining each member's ties to the
     membership twice (no pairs of members are generated); triangles are the
     graph's triangles whose three corners share the group.
     """
-    m = current_members(read_table(spark, data_dir, "group_members"))
-    arcs = read_follow_arcs(spark, data_dir)
+    m = membership.select("group_id", "account_id")
     edges = G.undirected_edges(arcs)
     mu = m.select("group_id", F.col("account_id").alias("u"))
     mv = m.select("group_id", F.col("account_id").alias("v"))
@@ -393,6 +393,13 @@ def group_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly each group's current members follow each other:
+    ``group_id, members, edges, triangles, density, transitivity``."""
+    m = current_members(read_table(spark, data_dir, "group_members"))
+    return cohesion(m, read_follow_arcs(spark, data_dir))
+
+
 def directed_arc_flags(arcs: DataFrame) -> DataFrame:
     """Undirected ties ``u < v`` with the arcs present: ``u, v, fwd`` (u -> v) and ``bwd`` (v -> u)."""
     a = arcs.where(F.col("src") != F.col("dst"))
