@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knit.operators.graph import simple_degrees
+
 
 def triangle_candidates(fonl: DataFrame, sort_candidates: bool = True) -> DataFrame:
     """Open wedges to test for closing: ``a, b, candidates``.
@@ -107,3 +109,47 @@ def edge_triangle_support(edges: DataFrame, fonl: DataFrame) -> DataFrame:
         .join(support, ["u", "v"], "left")
         .select("u", "v", F.coalesce("support", F.lit(0).cast("long")).alias("support"))
     )
+
+
+def triangles_through(edges: DataFrame, touched: DataFrame) -> DataFrame:
+    """Triangles of the simple graph ``edges`` (``u < v``) that contain at least
+    one edge of ``touched`` (``u < v``, a subset of ``edges``): ``a, b, c`` in
+    ascending id order, each triangle once.
+
+    For every touched edge only the neighbors of its lower-degree end are
+    scanned, and each candidate third corner is checked with an equi-join
+    against the edge table.  The work is proportional to the touched edges'
+    neighborhoods, not to the graph, which is what makes incremental
+    maintenance cheaper than a recount.
+    """
+    deg = simple_degrees(edges)
+    du = deg.select(F.col("vertex").alias("u"), F.col("degree").alias("du"))
+    dv = deg.select(F.col("vertex").alias("v"), F.col("degree").alias("dv"))
+    ranked = touched.select("u", "v").join(du, "u").join(dv, "v")
+    u_low = F.struct(F.col("du"), F.col("u")) < F.struct(F.col("dv"), F.col("v"))
+    oriented = ranked.select(
+        F.when(u_low, F.col("u")).otherwise(F.col("v")).alias("x"),
+        F.when(u_low, F.col("v")).otherwise(F.col("u")).alias("y"),
+    )
+    adj = edges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("u").alias("x"), F.col("v").alias("w")),
+                F.struct(F.col("v").alias("x"), F.col("u").alias("w")),
+            )
+        )
+    )
+    cand = oriented.join(adj, "x").where(F.col("w") != F.col("y"))
+    closing = edges.select(F.col("u").alias("p"), F.col("v").alias("q"))
+    found = cand.join(
+        closing, (F.least("y", "w") == F.col("p")) & (F.greatest("y", "w") == F.col("q")), "left_semi"
+    )
+    t = found.select(F.array_sort(F.array("x", "y", "w")).alias("t")).distinct()
+    return t.select(F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"))
+
+
+def corner_credits(triangles: DataFrame, sign: int = 1) -> DataFrame:
+    """``vertex, n``: one credit (times ``sign``) per triangle corner."""
+    return triangles.select(
+        F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(sign).cast("long").alias("n")
+    )

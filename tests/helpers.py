@@ -61,14 +61,15 @@ def _close(a, b, tol):
 def assert_same(spark_df, expected: pd.DataFrame, key, tol: float = 1e-9):
     """Rows of a Spark DataFrame equal ``expected`` (any order; floats to ``tol``)."""
     columns = list(expected.columns)
-    got = spark_df.toPandas()
-    assert list(got.columns) == columns, (list(got.columns), columns)
+    assert spark_df.columns == columns, (spark_df.columns, columns)
+    # Collected rows keep 64-bit ids exact; pandas would turn nullable ids into floats.
+    got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
     key_idx = [columns.index(k) for k in key] if key else list(range(len(columns)))
 
     def keyed(rs):
-        return sorted(rs, key=lambda r: tuple((x is None, str(x)) for x in (r[i] for i in key_idx)))
+        return sorted(rs, key=lambda r: tuple((x is None, str(pd.Timestamp(x)) if hasattr(x, "year") else str(x)) for x in (r[i] for i in key_idx)))
 
-    g = keyed(rows(got, columns))
+    g = keyed(got)
     e = keyed(rows(expected, columns))
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for x, y in zip(g, e):
