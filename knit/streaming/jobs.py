@@ -42,10 +42,13 @@ FOLLOW_ROW_SCHEMA = (
 FOLLOW_ROW_KEY = ["follower_id", "followee_id", "followed_at", "ingested_at", "origin"]
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The parquet table ``name`` of ``data_dir`` as a stream of its files."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, schema=None
+) -> DataFrame:
+    """The parquet table ``name`` of ``data_dir`` as a stream of its files:
+    ``<name>.parquet`` and, as they land, ``<name>-<part>.parquet``."""
+    schema = schema or read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name},{name}-*}}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(data_dir)
