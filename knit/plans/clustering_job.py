@@ -3,10 +3,12 @@
 Two entry forms:
 
 - :func:`run_clustering_job` takes edge-list *text lines*, writes the
-  per-vertex ``(vertex,lcc)`` lines to ``<out>/local`` and the summary line to
-  ``<out>/global``.  It refuses an existing output folder.  All files are
-  staged in a sibling folder made by this run and published with one rename,
-  so a stopped run leaves no output folder and a rerun writes the same files.
+  per-vertex ``(vertex,lcc)`` lines to ``<out>/local``, the summary line to
+  ``<out>/global`` and the typed per-vertex result (``vertex, degree,
+  triangles, lcc``) as parquet to ``<out>/table`` for downstream jobs.  It
+  refuses an existing output folder.  All files are staged in a sibling
+  folder made by this run and published with one rename, so a stopped run
+  leaves no output folder and a rerun writes the same files.
 - :func:`run_clustering_job_on_table` takes an arc table (such as follows),
   sets aside rows with a null id, and writes the per-vertex result, the global
   row and the set-aside rows as parquet tables, replacing the previous run's.
@@ -74,13 +76,15 @@ def run_clustering_job(
     fonl, counts, local, global_row = _results(arcs, symmetrize, drop_self_loops)
     staging = sinks.staging_path(output_dir)
     try:
-        sinks.write_local_coefficients(local, f"{staging}/local")
+        local.write.parquet(f"{staging}/table")
+        written = spark.read.parquet(f"{staging}/table")
+        sinks.write_local_coefficients(written, f"{staging}/local")
         sinks.write_global_summary(global_row, f"{staging}/global")
         sinks.publish(spark, staging, output_dir)
     finally:
         counts.unpersist()
         fonl.unpersist()
-    return JobResult(local=local, global_row=global_row, output_dir=output_dir)
+    return JobResult(local=spark.read.parquet(f"{output_dir}/table"), global_row=global_row, output_dir=output_dir)
 
 
 def run_clustering_job_on_table(
@@ -108,14 +112,20 @@ def run_clustering_job_on_table(
         counts.unpersist()
         fonl.unpersist()
     set_aside_rows = spark.read.parquet(f"{output_dir}/set_aside").count()
-    return JobResult(local=local, global_row=global_row, output_dir=output_dir, set_aside_rows=set_aside_rows)
+    return JobResult(
+        local=spark.read.parquet(f"{output_dir}/local"),
+        global_row=spark.read.parquet(f"{output_dir}/global"),
+        output_dir=output_dir,
+        set_aside_rows=set_aside_rows,
+    )
 
 
 def clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text job over the ``edge_lines`` table, malformed lines dropped.
 
     Writes into a new folder under the session's checkpoint folder and
-    returns the per-vertex result ``vertex, degree, triangles, lcc``.
+    returns the per-vertex result ``vertex, degree, triangles, lcc`` as
+    written.
     """
     lines = read_table(spark, data_dir, "edge_lines").select("line")
     result = run_clustering_job(spark, lines, scratch_path(spark, "clustering-job"), on_malformed="drop")
