@@ -165,3 +165,9 @@ SELECT n.file_name, n.n AS vertices, CAST(coalesce(t.t, 0) AS BIGINT) AS triangl
        CASE WHEN n < 2 THEN 0.0 ELSE 2.0 * coalesce(t.t, 0) / (CAST(n AS DOUBLE) * (n - 1)) END AS gcc_pairs
 FROM n LEFT JOIN t USING (file_name)
 """
+
+COMMENT_FILTER_SQL = """
+SELECT file_name, line_no, line FROM edge_lines WHERE NOT starts_with(line, '#')
+"""
+
+WRITE_GLOBAL_SUMMARY_SQL = GLOBAL_SUMMARY_LINE_SQL

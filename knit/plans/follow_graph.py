@@ -261,3 +261,25 @@ FROM ranked x JOIN ranked y ON x.v = y.v AND y.pos > x.pos
 WHERE x.n >= 2
 GROUP BY x.v, x.w
 """
+
+SYMMETRIZE_EDGES_SQL = f"""
+WITH src AS ({FOLLOW_ARCS_SQL})
+SELECT s AS src, d AS dst FROM src UNION ALL SELECT d, s FROM src
+"""
+
+NEIGHBOR_DEGREES_SQL = f"""
+WITH {_SYM_ARCS}
+SELECT arcs.d AS vertex, arcs.s AS neighbor, deg.d AS neighbor_degree
+FROM arcs JOIN deg ON deg.v = arcs.s
+"""
+
+ORIENT_EDGES_SQL = f"""
+WITH {_SYM_ARCS}
+SELECT h.v AS src, h.w AS dst, dv.d AS src_degree, dw.d AS dst_degree
+FROM h JOIN deg dv ON dv.v = h.v JOIN deg dw ON dw.v = h.w
+"""
+
+VERTEX_COUNT_SQL = f"""
+WITH {_SYM_ARCS}
+SELECT count(*) AS vertices FROM deg
+"""

@@ -22,6 +22,11 @@ CASES = [
     (follow_graph, "local_clustering", ["vertex"]),
     (follow_graph, "global_clustering", None),
     (follow_graph, "directed_local_clustering", ["vertex"]),
+    (follow_graph, "symmetrize_edges", ["src", "dst"]),
+    (follow_graph, "neighbor_degrees", ["vertex", "neighbor"]),
+    (follow_graph, "orient_edges", ["src", "dst"]),
+    (follow_graph, "vertex_count", None),
+    (edge_lines, "comment_filter", ["file_name", "line_no"]),
     (edge_lines, "edge_lines_ingest", ["file_name", "line_no"]),
     (edge_lines, "malformed_edge_lines", ["file_name", "line_no"]),
     (edge_lines, "edge_lines_local_clustering", ["vertex"]),
