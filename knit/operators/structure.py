@@ -1,11 +1,13 @@
 """Iterative graph structure: connected components, cores, trusses, communities.
 
 Each algorithm is a short loop of DataFrame steps driven from the Spark
-driver: only the loop counter and one "how many values changed" number come
-back to the driver per round.  Every round's state is checkpointed to the
-session's checkpoint folder (a shared, reliable location), which cuts the
-lineage so later rounds neither replan nor recompute earlier ones, and lets a
-round survive the loss of executors.
+driver: only the loop counter and one "did anything change" bit come back to
+the driver per round.  Every round's state, with a flag telling whether the
+row changed in that round, is written once as parquet under the session's
+checkpoint folder (a shared, reliable location) and read back.  That cuts the
+lineage, so later rounds neither replan nor recompute earlier ones, and a
+round survives the loss of executors.  A round's files are removed once the
+next round is written.
 
 Scale notes.  Messages travel along edges with equi-joins on the vertex id;
 a hub's many edges are a skewed key on one side only, which adaptive
@@ -21,15 +23,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from knit.session import checkpoint_root
+from knit.session import scratch_path
+from knit.sources import sinks
 
 DEFAULT_MAX_ROUNDS = 200
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Materialize one round's state in the checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Round states of one run, written under the checkpoint folder."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.base = scratch_path(spark, name)
+        self.previous = None
+        self.count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next round's state and return it read back."""
+        path = f"{self.base}/round-{self.count}"
+        df.write.parquet(path)
+        if self.previous is not None:
+            remove_own_folder(self.spark, self.previous)
+        self.previous = path
+        self.count += 1
+        return self.spark.read.parquet(path)
+
+
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a folder this module wrote earlier in the same run."""
+    fs, jpath = sinks._fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def _any_changed(state: DataFrame) -> bool:
+    return state.where(F.col("changed")).limit(1).count() > 0
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -51,30 +78,27 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     smallest label among itself and its neighbors, then the label of its
     label.  Labels only decrease and are always ids of the same component,
     so the fixed point gives every vertex its component's smallest id; the
-    jumps make the number of rounds grow with the logarithm of the diameter
-    in practice rather than with the diameter.
+    jumps cut the number of rounds well below the diameter in practice.
     """
     arcs = both_directions(edges)
-    labels = _stable(vertices.select("vertex", F.col("vertex").alias("label")))
+    rounds = _Rounds(vertices.sparkSession, "components")
+    labels = rounds.keep(vertices.select("vertex", F.col("vertex").alias("label")))
     for _ in range(max_rounds):
         heard = arcs.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label"
+            F.col("dst").alias("vertex"), "label", F.lit(False).alias("own")
         )
-        best = labels.unionByName(heard).groupBy("vertex").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("vertex").alias("label"), F.col("label").alias("jump"))
-        jumped = best.join(hop, "label", "left").select(
-            "vertex", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
+        mine = labels.select("vertex", "label", F.lit(True).alias("own"))
+        best = mine.unionByName(heard).groupBy("vertex").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")
         )
-        jumped = _stable(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        hop = best.select(F.col("vertex").alias("label"), F.col("label").alias("jump"))
+        jumped = F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label")))
+        labels = rounds.keep(
+            best.join(hop, "label", "left").select("vertex", jumped.alias("label"), (jumped != F.col("old")).alias("changed"))
         )
-        labels = jumped
-        if changed == 0:
+        if not _any_changed(labels):
             return labels.select("vertex", F.col("label").alias("component"))
+        labels = labels.select("vertex", "label")
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
@@ -95,31 +119,40 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = DEFAUL
     """Core number of every vertex: ``vertex, core``.
 
     Starting from the degrees, each round replaces a vertex's estimate with
-    the h-index of its neighbors' estimates.  The estimates only decrease and
-    settle exactly at the core numbers (Lü et al., Nature Communications
-    2016).  Vertices without neighbors have core 0.
+    the h-index of its neighbors' estimates, capped at its own.  The
+    estimates only decrease and settle exactly at the core numbers (Lü et
+    al., Nature Communications 2016).  Vertices without neighbors have core 0.
+
+    A vertex's h-index depends only on its neighbors' estimates, so each
+    round recomputes only the vertices next to one that changed in the round
+    before; late rounds touch a small frontier instead of the whole graph.
+    Neighbor estimates are capped at the vertex's own before counting, which
+    keeps the per-vertex groups small.
     """
     arcs = both_directions(edges)
     degree = arcs.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
-    est = _stable(
+    rounds = _Rounds(vertices.sparkSession, "cores")
+    est = rounds.keep(
         vertices.select("vertex")
         .join(degree, "vertex", "left")
-        .select("vertex", F.coalesce("degree", F.lit(0)).cast("long").alias("core"))
+        .select("vertex", F.coalesce("degree", F.lit(0)).cast("long").alias("core"), F.lit(True).alias("changed"))
     )
     for _ in range(max_rounds):
-        values = arcs.join(est.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), F.col("core").alias("value")
+        moved = est.where(F.col("changed")).select(F.col("vertex").alias("src"))
+        affected = arcs.join(moved, "src", "left_semi").select(F.col("dst").alias("vertex")).distinct()
+        mine = est.select(F.col("vertex").alias("dst"), F.col("core").alias("own"))
+        values = (
+            arcs.join(affected.withColumnRenamed("vertex", "dst"), "dst", "left_semi")
+            .join(est.select(F.col("vertex").alias("src"), "core"), "src")
+            .join(mine, "dst")
+            .select(F.col("dst").alias("vertex"), F.least("core", "own").alias("value"))
         )
         h = _h_index(values, ["vertex"])
-        new = est.join(h, "vertex", "left").select(
-            "vertex", F.least(F.col("core"), F.coalesce(F.col("h"), F.lit(0))).cast("long").alias("core")
-        )
-        new = _stable(new)
-        changed = (
-            new.join(est.withColumnRenamed("core", "old"), "vertex").where(F.col("core") != F.col("old")).limit(1).count()
+        new = F.least(F.col("core"), F.coalesce(F.col("h"), F.col("core"))).cast("long")
+        est = rounds.keep(
+            est.join(h, "vertex", "left").select("vertex", new.alias("core"), (new != F.col("core")).alias("changed"))
         )
-        est = new
-        if changed == 0:
+        if not _any_changed(est):
             return est.select("vertex", F.col("core").cast("int").alias("core"))
     raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
 
@@ -131,36 +164,42 @@ def trussness(edges: DataFrame, triangles: DataFrame, max_rounds: int = DEFAULT_
     the h-index, over the triangles through the edge, of the smaller estimate
     of the triangle's other two edges.  The estimates settle at trussness - 2
     (Sariyüce et al., VLDB 2018); edges in no triangle have trussness 2.
-    ``triangles`` holds ``a < b < c`` by id.
+    ``triangles`` holds ``a < b < c`` by id; it is written once for the run.
     """
-    tri = _stable(triangles.select("a", "b", "c"))
+    spark = triangles.sparkSession
+    rounds = _Rounds(spark, "trusses")
+    tri_path = f"{rounds.base}/triangles"
+    triangles.select("a", "b", "c").write.parquet(tri_path)
+    tri = spark.read.parquet(tri_path)
     sides = F.array(
         F.struct(F.col("a").alias("u"), F.col("b").alias("v"), F.col("ac").alias("x"), F.col("bc").alias("y")),
         F.struct(F.col("a").alias("u"), F.col("c").alias("v"), F.col("ab").alias("x"), F.col("bc").alias("y")),
         F.struct(F.col("b").alias("u"), F.col("c").alias("v"), F.col("ab").alias("x"), F.col("ac").alias("y")),
     )
-    support = tri.select(
-        F.inline(F.array(F.struct("a", "b"), F.struct(F.col("a"), F.col("c").alias("b")), F.struct(F.col("b").alias("a"), F.col("c").alias("b"))))
-    ).groupBy(F.col("a").alias("u"), F.col("b").alias("v")).agg(F.count(F.lit(1)).alias("s"))
-    est = _stable(
+    tri_edges = F.array(
+        F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
+        F.struct(F.col("a").alias("u"), F.col("c").alias("v")),
+        F.struct(F.col("b").alias("u"), F.col("c").alias("v")),
+    )
+    support = tri.select(F.inline(tri_edges)).groupBy("u", "v").agg(F.count(F.lit(1)).alias("s"))
+    est = rounds.keep(
         edges.select("u", "v").join(support, ["u", "v"], "left").select("u", "v", F.coalesce("s", F.lit(0)).cast("long").alias("t"))
     )
     for _ in range(max_rounds):
 
-        def side(p, q, name):
-            return est.select(F.col("u").alias(p), F.col("v").alias(q), F.col("t").alias(name))
+        def side(p, q, name, state=est):
+            return state.select(F.col("u").alias(p), F.col("v").alias(q), F.col("t").alias(name))
 
         t = tri.join(side("a", "b", "ab"), ["a", "b"]).join(side("a", "c", "ac"), ["a", "c"]).join(side("b", "c", "bc"), ["b", "c"])
         values = t.select(F.inline(sides)).select("u", "v", F.least("x", "y").alias("value"))
         h = _h_index(values, ["u", "v"])
-        new = est.join(h, ["u", "v"], "left").select(
-            "u", "v", F.least(F.col("t"), F.coalesce(F.col("h"), F.lit(0))).cast("long").alias("t")
+        new = F.least(F.col("t"), F.coalesce(F.col("h"), F.lit(0))).cast("long")
+        est = rounds.keep(
+            est.join(h, ["u", "v"], "left").select("u", "v", new.alias("t"), (new != F.col("t")).alias("changed"))
         )
-        new = _stable(new)
-        changed = new.join(est.withColumnRenamed("t", "old"), ["u", "v"]).where(F.col("t") != F.col("old")).limit(1).count()
-        est = new
-        if changed == 0:
+        if not _any_changed(est):
             return est.select("u", "v", (F.col("t") + 2).cast("int").alias("trussness"))
+        est = est.select("u", "v", "t")
     raise RuntimeError(f"trussness did not settle in {max_rounds} rounds")
 
 
@@ -175,18 +214,23 @@ def label_propagation(edges: DataFrame, vertices: DataFrame, rounds: int = 10) -
     neighbors are never gathered.  Stops early when no vertex moves.
     """
     arcs = both_directions(edges)
-    labels = _stable(vertices.select("vertex", F.col("vertex").alias("label")))
+    kept = _Rounds(vertices.sparkSession, "communities")
+    labels = kept.keep(vertices.select("vertex", F.col("vertex").alias("label")))
     for _ in range(rounds):
         heard = arcs.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label"
+            F.col("dst").alias("vertex"), "label", F.lit(0).alias("own")
+        )
+        mine = labels.select("vertex", "label", F.lit(1).alias("own"))
+        votes = mine.unionByName(heard).groupBy("vertex", "label").agg(
+            F.count(F.lit(1)).alias("n"), F.max("own").alias("own")
         )
-        votes = labels.unionByName(heard).groupBy("vertex", "label").agg(F.count(F.lit(1)).alias("n"))
         best = votes.groupBy("vertex").agg(
-            F.max(F.struct(F.col("n"), F.bitwise_not(F.col("label")).alias("inv"))).alias("b")
+            F.max(F.struct(F.col("n"), F.bitwise_not(F.col("label")).alias("inv"))).alias("b"),
+            F.max(F.when(F.col("own") == 1, F.col("label"))).alias("old"),
         )
-        new = _stable(best.select("vertex", F.bitwise_not(F.col("b.inv")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        new = F.bitwise_not(F.col("b.inv"))
+        labels = kept.keep(best.select("vertex", new.alias("label"), (new != F.col("old")).alias("changed")))
+        if not _any_changed(labels):
             break
+        labels = labels.select("vertex", "label")
     return labels.select("vertex", F.col("label").alias("community"))
