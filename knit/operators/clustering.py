@@ -69,9 +69,9 @@ def _column_types(frames) -> dict:
 def global_clustering(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     """Whole-graph figures: ``vertices, triangles, gcc, gcc_pairs``.
 
-    ``gcc = T / (n (n - 1))`` is the job's historical global coefficient and
-    ``gcc_pairs = T / C(n, 2)`` the "triangles over vertex pairs" figure it is
-    described with; both are 0 when ``n < 2``.  Neither is transitivity and
+    ``gcc = T / (n (n - 1))`` is the job's global coefficient as its summary
+    line reports it and ``gcc_pairs = T / C(n, 2)`` the "triangles over vertex
+    pairs" reading of the same figure; both are 0 when ``n < 2``.  Neither is transitivity and
     both can exceed 1 on small dense graphs; see :func:`transitivity`.
     """
     n = F.col("vertices").cast("double")

@@ -1,6 +1,6 @@
 """Text and table outputs of the clustering job.
 
-The text outputs keep the historical formats: per-vertex lines
+The text outputs have fixed formats that downstream readers parse: per-vertex lines
 ``(vertex,lcc)`` with the coefficient printed as a 32-bit float, and one
 summary line with the global coefficient to five decimals.  All writing is
 done by executors through Spark's committers; nothing is gathered on the
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from knit.functions.columns import coefficient_text
 
-# Prefix of the global summary line, worded as the job has always printed it.
+# Prefix of the global summary line; its wording is part of the output format.
 GLOBAL_SUMMARY_PREFIX = "RESULT: Global correlation coefficient:"
 
 
