@@ -9,6 +9,8 @@ from knit.functions.columns import (
     rank_key,
     safe_ratio,
     timestamp_month,
+    utc_date,
+    utc_timestamp,
 )
 
 __all__ = [
@@ -20,4 +22,6 @@ __all__ = [
     "rank_key",
     "safe_ratio",
     "timestamp_month",
+    "utc_date",
+    "utc_timestamp",
 ]

@@ -65,6 +65,19 @@ def coefficient_text(value: Column) -> Column:
     return value.cast("float").cast("string")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 def timestamp_month(ts: Column) -> Column:
     """First day (a date) of the UTC calendar month of a timestamp."""
-    return F.trunc(F.to_date(ts), "month")
+    return F.trunc(utc_date(ts), "month")
+
+
+def utc_timestamp(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss[.ffffff]`` time read as UTC, whatever the session time zone."""
+    return F.to_timestamp(F.lit(text.strip().replace(" ", "T") + "Z"))

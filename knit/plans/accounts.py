@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knit.functions.columns import utc_timestamp
 from knit.operators import graph as G
 from knit.operators import triangles as T
 from knit.plans.follow_tables import latest_labels
@@ -59,7 +60,7 @@ def graph_features(follows: DataFrame, accounts: DataFrame, reference: str = AGE
     d = F.col("degree").cast("double")
     micros_per_day = 86_400_000_000
     age = F.floor(
-        (F.unix_micros(F.to_timestamp(F.lit(reference))) - F.unix_micros(F.col("created_at"))) / micros_per_day
+        (F.unix_micros(utc_timestamp(reference)) - F.unix_micros(F.col("created_at"))) / micros_per_day
     ).cast("long")
     return (
         accounts.select("account_id", "created_at")
@@ -147,9 +148,10 @@ class BotModel:
 
 def train_bot_model(inputs: DataFrame, labels: DataFrame, model_path: str, holdout_from: str = HOLDOUT_FROM) -> BotModel:
     """Fit the detector on accounts whose latest review is before
-    ``holdout_from``, measure ROC AUC on the rest, and save it to ``model_path``."""
+    ``holdout_from``, measure ROC AUC on the rest, and save it to
+    ``model_path`` (which must not exist yet)."""
     data = inputs.join(training_labels(labels), "account_id")
-    cut = F.to_timestamp(F.lit(holdout_from))
+    cut = utc_timestamp(holdout_from)
     train = data.where(F.col("labeled_at") < cut)
     held = data.where(F.col("labeled_at") >= cut)
     pipeline = Pipeline(
@@ -160,7 +162,7 @@ def train_bot_model(inputs: DataFrame, labels: DataFrame, model_path: str, holdo
         ]
     )
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     counts = held.groupBy("label").count().collect()
     by_label = {r["label"]: r["count"] for r in counts}
     auc = None

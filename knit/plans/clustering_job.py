@@ -10,8 +10,8 @@ Two entry forms:
   folder made by this run and published with one rename, so a stopped run
   leaves no output folder and a rerun writes the same files.
 - :func:`run_clustering_job_on_table` takes an arc table (such as follows),
-  sets aside rows with a null id, and writes the per-vertex result, the global
-  row and the set-aside rows as parquet tables, replacing the previous run's.
+  sets aside rows with a null id, and publishes the per-vertex result, the
+  global row and the set-aside rows as a new version of a results folder.
 
 The ordered neighbor lists and the per-vertex triangle counts feed several
 outputs, so they are persisted for the run (memory, then disk; lost blocks are
@@ -95,31 +95,54 @@ def run_clustering_job_on_table(
     dst: str = "followee_id",
     drop_self_loops: bool = False,
 ) -> JobResult:
-    """An arc table to parquet results under ``output_dir``: ``local`` (vertex,
-    degree, triangles, lcc), ``global`` (one row) and ``set_aside`` (input
-    rows with a null id).  Each is replaced by Spark's overwrite mode, so a
-    rerun after a stop leaves one copy."""
+    """An arc table to parquet results: ``local`` (vertex, degree, triangles,
+    lcc), ``global`` (one row) and ``set_aside`` (input rows with a null id).
+
+    Each run publishes a new version ``<output_dir>/v=<n>`` in one rename, so
+    readers (:func:`latest_results`) see either the previous run's results or
+    this run's, never a mix, and a rerun after a stop leaves one copy of the
+    current results.
+    """
+    from knit.sources import versioned
+
     output_dir = output_dir.rstrip("/")
     null_id = F.col(src).isNull() | F.col(dst).isNull()
     set_aside = table.where(null_id)
     arcs = G.arcs_from(table, src, dst)
     fonl, counts, local, global_row = _results(arcs, True, drop_self_loops)
+    found = versioned.versions(spark, output_dir)
+    final = f"{output_dir}/{versioned.VERSION_COLUMN}={found[-1] + 1 if found else 0}"
     try:
-        set_aside.write.mode("overwrite").parquet(f"{output_dir}/set_aside")
-        local.write.mode("overwrite").parquet(f"{output_dir}/local")
-        global_row.write.mode("overwrite").parquet(f"{output_dir}/global")
+        sinks.write_folder(
+            spark,
+            final,
+            {
+                "set_aside": lambda p: set_aside.write.parquet(p),
+                "local": lambda p: local.write.parquet(p),
+                "global": lambda p: global_row.write.parquet(p),
+            },
+        )
     finally:
         counts.unpersist()
         fonl.unpersist()
-    set_aside_rows = spark.read.parquet(f"{output_dir}/set_aside").count()
     return JobResult(
-        local=spark.read.parquet(f"{output_dir}/local"),
-        global_row=spark.read.parquet(f"{output_dir}/global"),
-        output_dir=output_dir,
-        set_aside_rows=set_aside_rows,
+        local=spark.read.parquet(f"{final}/local"),
+        global_row=spark.read.parquet(f"{final}/global"),
+        output_dir=final,
+        set_aside_rows=spark.read.parquet(f"{final}/set_aside").count(),
     )
 
 
+def latest_results(spark: SparkSession, output_dir: str) -> str:
+    """Folder of the newest published results of :func:`run_clustering_job_on_table`."""
+    from knit.sources import versioned
+
+    found = versioned.versions(spark, output_dir.rstrip("/"))
+    if not found:
+        raise FileNotFoundError(f"no results in {output_dir}")
+    return f"{output_dir.rstrip('/')}/{versioned.VERSION_COLUMN}={found[-1]}"
+
+
 def clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text job over the ``edge_lines`` table, malformed lines dropped.
 

@@ -38,11 +38,18 @@ def malformed_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_text.malformed_edge_lines(edge_lines(spark, data_dir))
 
 
-def write_ingest(lines: DataFrame, arcs_path: str, quarantine_path: str) -> None:
-    """Write the arc table and the quarantine as parquet, replacing earlier
-    runs' output: a rerun after a stop adds no row twice."""
-    edge_text.edge_lines_ingest(lines).write.mode("overwrite").parquet(arcs_path)
-    edge_text.malformed_edge_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+def write_ingest(lines: DataFrame, out: str) -> None:
+    """Write the arc table to ``<out>/arcs`` and the quarantine to
+    ``<out>/quarantine`` as parquet, published together: a stopped run
+    publishes nothing, so a rerun adds no row twice."""
+    sinks.write_folder(
+        lines.sparkSession,
+        out,
+        {
+            "arcs": lambda p: edge_text.edge_lines_ingest(lines).write.parquet(p),
+            "quarantine": lambda p: edge_text.malformed_edge_lines(lines).write.parquet(p),
+        },
+    )
 
 
 def _parsed_arcs(spark: SparkSession, data_dir: str) -> DataFrame:

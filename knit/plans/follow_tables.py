@@ -33,13 +33,18 @@ def follows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_follows(read_table(spark, data_dir, "follows"))
 
 
-def write_follows_dedup(follows: DataFrame, path: str, dropped_path: str) -> int:
-    """Write the clean edge table and the dropped null-id rows (parquet,
-    replacing earlier output); returns the number of dropped rows."""
-    dedup_follows(follows).write.mode("overwrite").parquet(path)
+def write_follows_dedup(follows: DataFrame, out: str) -> int:
+    """Write the clean edge table to ``<out>/clean`` and the dropped null-id
+    rows to ``<out>/dropped`` (parquet, published together); returns the
+    number of dropped rows."""
+    spark = follows.sparkSession
     dropped = follows.where(F.col("follower_id").isNull() | F.col("followee_id").isNull())
-    dropped.write.mode("overwrite").parquet(dropped_path)
-    return dropped.sparkSession.read.parquet(dropped_path).count()
+    sinks.write_folder(
+        spark,
+        out,
+        {"clean": lambda p: dedup_follows(follows).write.parquet(p), "dropped": lambda p: dropped.write.parquet(p)},
+    )
+    return spark.read.parquet(f"{out.rstrip('/')}/dropped").count()
 
 
 def follow_problems(follows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -82,8 +87,9 @@ def follows_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_follow_quarantine(follows: DataFrame, accounts: DataFrame, path: str) -> None:
-    """Write the offending follows rows with their problem (parquet, replacing earlier output)."""
-    follow_problems(follows, accounts).where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(path)
+    """Write the offending follows rows with their problem as parquet to a new folder."""
+    bad = follow_problems(follows, accounts).where(F.col("problem").isNotNull())
+    sinks.write_folder(follows.sparkSession, path, {"": lambda p: bad.write.parquet(p)})
 
 
 def normalized_changes(changes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knit.functions.columns import utc_timestamp
 from knit.operators import graph as G
 from knit.operators import triangles as T
 from knit.plans.follow_graph import VERTEX_TRIANGLE_COUNTS_SQL
@@ -44,7 +45,12 @@ def refreshed_counts(stored: DataFrame, old_arcs: DataFrame, new_arcs: DataFrame
 
 
 def _ts(value: str):
-    return F.to_timestamp(F.lit(value))
+    return utc_timestamp(value)
+
+
+def _utc_text(ts):
+    """A timestamp as UTC ``yyyy-MM-dd HH:mm:ss.ffffff`` text."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def initialize_counts(spark: SparkSession, follows: DataFrame, store: str, watermark: str) -> int:
@@ -68,11 +74,10 @@ def refresh_counts(spark: SparkSession, follows: DataFrame, store: str) -> int |
     watermark = versioned.read_meta(spark, store, found[-1])["watermark"]
     cut = _ts(watermark)
     fresh = follows.where(F.col("ingested_at") >= cut)
-    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
     latest = F.max("ingested_at")
     marks = fresh.agg(
-        F.date_format(latest, fmt).alias("upto"),
-        F.date_format(F.timestamp_micros(F.unix_micros(latest) + 1), fmt).alias("next"),
+        _utc_text(latest).alias("upto"),
+        _utc_text(F.timestamp_micros(F.unix_micros(latest) + 1)).alias("next"),
     ).collect()[0]
     if marks.upto is None:
         return None

@@ -66,6 +66,24 @@ def publish(spark: SparkSession, staging: str, final: str) -> None:
         raise OSError(f"could not move {staging} to {final}")
 
 
+def write_folder(spark: SparkSession, final: str, writers: dict) -> None:
+    """Write several outputs as sub-folders of ``final`` in one step.
+
+    ``writers`` maps a sub-folder name to a function that writes to a path.
+    Everything is written into a staging folder made by this call and then
+    moved to ``final`` with one rename; a stopped run leaves ``final``
+    untouched, so a rerun writes the same files and no row twice.  Fails if
+    ``final`` exists.
+    """
+    final = final.rstrip("/")
+    if path_exists(spark, final):
+        raise FileExistsError(f"output folder exists: {final}")
+    staging = staging_path(final)
+    for name, write in writers.items():
+        write(f"{staging}/{name}" if name else staging)
+    publish(spark, staging, final)
+
+
 def staging_path(final: str) -> str:
     """A unique sibling folder of ``final`` where one run stages its files."""
     return f"{final.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
@@ -102,4 +120,5 @@ def write_with_headers(lines: DataFrame, path: str, header: str, partitions: int
         for batch in batches:
             yield batch
 
-    data.mapInPandas(prepend, "line string").write.mode("errorifexists").text(path)
+    spark = lines.sparkSession
+    write_folder(spark, path, {"": lambda p: data.mapInPandas(prepend, "line string").write.text(p)})

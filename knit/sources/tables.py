@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knit.functions.columns import utc_timestamp
 from knit.operators.graph import arcs_from
 
 
@@ -29,6 +30,7 @@ def read_follow_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follows_before(follows: DataFrame, cutoff) -> DataFrame:
-    """Follows rows with a known follow time strictly before ``cutoff`` (a timestamp literal or column)."""
-    cut = cutoff if not isinstance(cutoff, str) else F.to_timestamp(F.lit(cutoff))
+    """Follows rows with a known follow time strictly before ``cutoff`` (a UTC
+    ``yyyy-MM-dd HH:mm:ss`` text or a timestamp column)."""
+    cut = cutoff if not isinstance(cutoff, str) else utc_timestamp(cutoff)
     return follows.where(F.col("followed_at").isNotNull() & (F.col("followed_at") < cut))

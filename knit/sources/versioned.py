@@ -17,6 +17,7 @@ plain parquet.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,14 @@ def publish_version(spark: SparkSession, table: str, rows: DataFrame, meta: dict
     return version
 
 
-def epoch_rows(table: str, epoch: int) -> str:
-    """Folder of the rows of version ``epoch``."""
-    return f"{table.rstrip('/')}/{VERSION_COLUMN}={epoch}/rows"
-
-
-def write_epoch(rows: DataFrame, table: str, epoch: int) -> None:
-    """Write one micro-batch's changed rows as version ``epoch``, replacing a
-    partial earlier attempt of the same batch."""
-    rows.write.mode("overwrite").parquet(epoch_rows(table, epoch))
+def write_epoch(rows: DataFrame, table: str, epoch: int) -> str:
+    """Write one micro-batch's changed rows as version ``epoch`` and return the
+    folder written.  Each attempt writes its own folder ``rows-<id>``; a replay
+    of the batch after a failure writes the same rows again, and readers take
+    one complete attempt, so a partial attempt is never read or deleted."""
+    path = f"{table.rstrip('/')}/{VERSION_COLUMN}={epoch}/rows-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return path
 
 
 def read_meta(spark: SparkSession, table: str, version: int) -> dict:
@@ -73,11 +73,22 @@ def read_meta(spark: SparkSession, table: str, version: int) -> dict:
     return json.loads(text[0].value) if text else {}
 
 
-def _complete(spark: SparkSession, table: str, found: list[int]) -> list[int]:
-    """Versions whose rows were fully written (Spark's ``_SUCCESS`` marker)."""
+def _complete_rows(spark: SparkSession, table: str, found: list[int]) -> list[str]:
+    """One fully written rows folder (Spark's ``_SUCCESS`` marker) per version."""
     fs, _ = sinks._fs(spark, table)
     jvm = spark.sparkContext._jvm
-    return [v for v in found if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{VERSION_COLUMN}={v}/rows/_SUCCESS"))]
+    out = []
+    for v in found:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{table}/{VERSION_COLUMN}={v}")
+        attempts = sorted(
+            st.getPath().toString()
+            for st in fs.listStatus(folder)
+            if st.isDirectory() and st.getPath().getName().startswith("rows")
+        )
+        done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a}/_SUCCESS"))]
+        if done:
+            out.append(done[0])
+    return out
 
 
 def read_latest(spark: SparkSession, table: str, key: list[str], schema: str) -> DataFrame:
@@ -94,11 +105,10 @@ def read_latest_before(spark: SparkSession, table: str, key: list[str], schema:
     (all versions when None): the table as it was before that version."""
     table = table.rstrip("/")
     found = [v for v in versions(spark, table) if before is None or v < before]
-    found = _complete(spark, table, found)
-    if not found:
+    paths = _complete_rows(spark, table, found)
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [f"{table}/{VERSION_COLUMN}={v}/rows" for v in found]
-    version = F.regexp_extract(F.col("_metadata.file_path"), rf"/{VERSION_COLUMN}=(\d+)/rows/", 1).cast("long")
+    version = F.regexp_extract(F.col("_metadata.file_path"), rf"/{VERSION_COLUMN}=(\d+)/rows", 1).cast("long")
     all_rows = spark.read.schema(schema).parquet(*paths).withColumn(VERSION_COLUMN, version)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     values = [c for c in columns if c not in key]

@@ -183,9 +183,9 @@ def follow_feed_sink(spark: SparkSession, root: str, counts: bool = False, trian
     def apply(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         before = pairs_as_of(session, pairs_table, before=epoch) if (counts or triangles) else None
-        versioned.write_epoch(batch, pairs_table, epoch)
+        written = versioned.write_epoch(batch, pairs_table, epoch)
         # The batch's rows as written, so later steps do not rerun the stateful aggregation.
-        batch = session.read.schema(PAIR_SCHEMA).parquet(versioned.epoch_rows(pairs_table, epoch))
+        batch = session.read.schema(PAIR_SCHEMA).parquet(written)
         if counts:
             after = pairs_as_of(session, pairs_table)
             touched = batch.select(

@@ -24,10 +24,10 @@ def test_table_job_sets_aside_null_ids_and_writes_results(spark, data_root, scra
     g = result.global_row.collect()[0]
     expected = follow_graph.global_clustering(spark, data_dir).collect()[0]
     assert (g.vertices, g.triangles) == (expected.vertices, expected.triangles)
-    # A rerun replaces the outputs: still one copy of each row.
-    first = result.local.count()
+    # A rerun publishes a new version; the latest version holds one copy of each row.
     again = clustering_job.run_clustering_job_on_table(spark, follows, out)
-    assert again.local.count() == first
+    assert clustering_job.latest_results(spark, out) == again.output_dir != result.output_dir
+    assert again.local.count() == result.local.count()
 
 
 def test_text_job_result_table_matches_lines(spark, data_root, scratch_dir):
@@ -60,9 +60,22 @@ def test_merging_the_same_events_twice_changes_nothing(spark, data_root):
 
 def test_follows_dedup_writer_reports_dropped_rows(spark, data_root, scratch_dir):
     follows = read_table(spark, os.path.join(data_root, "odd"), "follows")
-    dropped = follow_tables.write_follows_dedup(follows, os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "dropped"))
+    out = os.path.join(scratch_dir, "dedup")
+    dropped = follow_tables.write_follows_dedup(follows, out)
     assert dropped == follows.where(F.col("follower_id").isNull() | F.col("followee_id").isNull()).count()
-    assert spark.read.parquet(os.path.join(scratch_dir, "clean")).count() == follow_tables.dedup_follows(follows).count()
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == follow_tables.dedup_follows(follows).count()
+    with pytest.raises(FileExistsError):
+        follow_tables.write_follows_dedup(follows, out)
+
+
+def test_ingest_writer_publishes_arcs_and_quarantine_together(spark, data_root, scratch_dir):
+    from knit.plans import edge_lines
+
+    data_dir = os.path.join(data_root, "odd")
+    out = os.path.join(scratch_dir, "ingest")
+    edge_lines.write_ingest(read_table(spark, data_dir, "edge_lines"), out)
+    assert_matches_sql(spark.read.parquet(os.path.join(out, "arcs")), data_dir, edge_lines.EDGE_LINES_INGEST_SQL, ["file_name", "line_no"])
+    assert_matches_sql(spark.read.parquet(os.path.join(out, "quarantine")), data_dir, edge_lines.MALFORMED_EDGE_LINES_SQL, ["file_name", "line_no"])
 
 
 def executed_plan(df) -> str:
