@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from knit.plans import edge_lines, follow_graph, follow_tables, graph_reports
+from knit.plans import accounts, edge_lines, follow_graph, follow_tables, graph_reports, incremental
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -63,6 +63,8 @@ CASES = [
     (graph_reports, "new_triangles_per_month", ["month"]),
     (graph_reports, "triadic_closure_rate", ["month"]),
     (graph_reports, "monthly_transitivity_trend", ["month"]),
+    (incremental, "incremental_triangle_refresh", ["vertex"]),
+    (accounts, "account_graph_features", ["account_id"]),
 ]
 
 
@@ -72,3 +74,32 @@ def test_job_equals_sql(spark, data_root, scale, module, name, key):
     data_dir = os.path.join(data_root, scale)
     sql = getattr(module, name.upper() + "_SQL")
     assert_matches_sql(getattr(module, name)(spark, data_dir), data_dir, sql, key)
+
+
+@pytest.mark.parametrize(
+    "module,name,key",
+    [
+        (graph_reports, "clustering_as_of", ["vertex"]),
+        (graph_reports, "monthly_transitivity_trend", ["month"]),
+        (graph_reports, "new_triangles_per_month", ["month"]),
+        (incremental, "incremental_triangle_refresh", ["vertex"]),
+        (accounts, "account_graph_features", ["account_id"]),
+    ],
+    ids=lambda x: x if isinstance(x, str) else "",
+)
+def test_times_are_utc_in_any_session_time_zone(spark, data_root, module, name, key):
+    data_dir = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(module, name)(spark, data_dir)
+        sql = getattr(module, name.upper() + "_SQL")
+        from tests.helpers import duck
+
+        expected = duck(data_dir).execute(sql).df()
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    from tests.helpers import assert_same
+
+    assert_same(spark.createDataFrame(rows, df.schema), expected, key)
