@@ -85,8 +85,10 @@ def per_file_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("file_name", F.col("src").alias("id")).alias("src"),
         F.struct("file_name", F.col("dst").alias("id")).alias("dst"),
     )
-    fonl = G.ordered_neighbor_lists(arcs)
-    vertices = fonl.groupBy(F.col("vertex.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("vertices"))
+    fonl, vertex_table = G.fonl_parts(arcs)
+    vertices = vertex_table.groupBy(F.col("vertex.file_name").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("vertices")
+    )
     closed = T._closed(fonl)
     triangles = closed.groupBy(F.col("a.file_name").alias("file_name")).agg(
         F.sum(F.size("closing")).cast("long").alias("triangles")
