@@ -157,7 +157,20 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = DEFAUL
     raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
 
 
-def trussness(edges: DataFrame, triangles: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def _triangles_with(tri: DataFrame, edges: DataFrame) -> DataFrame:
+    """Triangles ``a, b, c`` with at least one side in ``edges`` (``u, v``)."""
+    e = edges.select("u", "v")
+    hits = [
+        tri.join(e.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"], "left_semi"),
+        tri.join(e.select(F.col("u").alias("a"), F.col("v").alias("c")), ["a", "c"], "left_semi"),
+        tri.join(e.select(F.col("u").alias("b"), F.col("v").alias("c")), ["b", "c"], "left_semi"),
+    ]
+    return hits[0].unionByName(hits[1]).unionByName(hits[2]).distinct()
+
+
+def trussness(
+    edges: DataFrame, triangles: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, frontier_share: float = 0.1
+) -> DataFrame:
     """Trussness of every edge ``u < v``: ``u, v, trussness``.
 
     Each edge starts from its triangle support; each round replaces it with
@@ -165,6 +178,12 @@ def trussness(edges: DataFrame, triangles: DataFrame, max_rounds: int = DEFAULT_
     of the triangle's other two edges.  The estimates settle at trussness - 2
     (Sariyüce et al., VLDB 2018); edges in no triangle have trussness 2.
     ``triangles`` holds ``a < b < c`` by id; it is written once for the run.
+
+    An edge's value depends only on the edges it shares a triangle with, so
+    once few edges still change (under ``frontier_share`` of them), a round
+    recomputes only the edges of triangles that hold a changed edge, from the
+    triangles through them; finding those triangles is a scan of the triangle
+    table against a small set of edges instead of three shuffles of it.
     """
     spark = triangles.sparkSession
     rounds = _Rounds(spark, "trusses")
@@ -183,23 +202,38 @@ def trussness(edges: DataFrame, triangles: DataFrame, max_rounds: int = DEFAULT_
     )
     support = tri.select(F.inline(tri_edges)).groupBy("u", "v").agg(F.count(F.lit(1)).alias("s"))
     est = rounds.keep(
-        edges.select("u", "v").join(support, ["u", "v"], "left").select("u", "v", F.coalesce("s", F.lit(0)).cast("long").alias("t"))
+        edges.select("u", "v")
+        .join(support, ["u", "v"], "left")
+        .select("u", "v", F.coalesce("s", F.lit(0)).cast("long").alias("t"), F.lit(True).alias("changed"))
     )
+    total = est.count()
+    changed = total
     for _ in range(max_rounds):
+        if changed > frontier_share * total:
+            through, affected = tri, None
+        else:
+            touched = _triangles_with(tri, est.where(F.col("changed")))
+            affected = touched.select(F.inline(tri_edges)).distinct()
+            through = _triangles_with(tri, affected)
 
         def side(p, q, name, state=est):
             return state.select(F.col("u").alias(p), F.col("v").alias(q), F.col("t").alias(name))
 
-        t = tri.join(side("a", "b", "ab"), ["a", "b"]).join(side("a", "c", "ac"), ["a", "c"]).join(side("b", "c", "bc"), ["b", "c"])
+        t = through.join(side("a", "b", "ab"), ["a", "b"]).join(side("a", "c", "ac"), ["a", "c"]).join(side("b", "c", "bc"), ["b", "c"])
         values = t.select(F.inline(sides)).select("u", "v", F.least("x", "y").alias("value"))
+        if affected is not None:
+            values = values.join(affected, ["u", "v"], "left_semi")
         h = _h_index(values, ["u", "v"])
-        new = F.least(F.col("t"), F.coalesce(F.col("h"), F.lit(0))).cast("long")
+        # Without a value an edge lies in no triangle (full round) or was not
+        # recomputed (frontier round): 0 or unchanged.
+        missing = F.lit(0) if affected is None else F.col("t")
+        new = F.least(F.col("t"), F.coalesce(F.col("h"), missing)).cast("long")
         est = rounds.keep(
             est.join(h, ["u", "v"], "left").select("u", "v", new.alias("t"), (new != F.col("t")).alias("changed"))
         )
-        if not _any_changed(est):
+        changed = est.where(F.col("changed")).count()
+        if changed == 0:
             return est.select("u", "v", (F.col("t") + 2).cast("int").alias("trussness"))
-        est = est.select("u", "v", "t")
     raise RuntimeError(f"trussness did not settle in {max_rounds} rounds")
 
 

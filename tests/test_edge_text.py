@@ -10,6 +10,7 @@ import pytest
 from knit.plans.clustering_job import run_clustering_job
 from knit.sources import edge_text, sinks
 
+# Edge-list lines made up for the test, including deliberately malformed ones.
 PARSED = [
     ("1 2", (1, 2)),
     ("1\t3", (1, 3)),
@@ -74,7 +75,7 @@ def test_coefficient_text_format(spark):
 
 
 def test_text_job_round_trip(spark, scratch_dir):
-    # paw graph written as text, with a header comment and both directions.
+    # A made-up paw graph written as text, with a header comment and both directions.
     text = ["# paw", "1 2", "2 1", "2 3", "3 2", "1 3", "3 1", "3 4", "4 3"]
     src = os.path.join(scratch_dir, "in")
     os.makedirs(src)
