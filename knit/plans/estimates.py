@@ -23,13 +23,13 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_triangle_count(spark: SparkSession, data_dir: str, sample_edges: int = E.DEFAULT_SAMPLE_EDGES) -> DataFrame:
     """Estimated number of triangles: ``triangles_estimate``.
 
-    The number of color classes follows from the edge count (one small
-    aggregate), so the counted sample keeps about ``sample_edges`` edges
-    or more; graphs below that are counted exactly.
+    The number of color classes follows from the number of follow rows (a
+    scan with no shuffle; an upper bound of the edge count), so the counted
+    sample keeps about ``sample_edges`` edges; graphs below that are counted
+    exactly.
     """
-    edges = _edges(spark, data_dir)
-    m = edges.count()
-    return E.colorful_triangle_estimate(edges, E.color_classes(m, sample_edges))
+    rows = read_follow_arcs(spark, data_dir).count()
+    return E.colorful_triangle_estimate(_edges(spark, data_dir), E.color_classes(rows, sample_edges))
 
 
 def approx_transitivity(spark: SparkSession, data_dir: str, sample_edges: int = E.DEFAULT_SAMPLE_EDGES) -> DataFrame:
@@ -37,8 +37,8 @@ def approx_transitivity(spark: SparkSession, data_dir: str, sample_edges: int =
     with the exact wedge count (a degree aggregate) and the sampled triangle
     estimate, clipped to ``[0, 1]``."""
     edges = _edges(spark, data_dir)
-    m = edges.count()
-    tri = E.colorful_triangle_estimate(edges, E.color_classes(m, sample_edges))
+    rows = read_follow_arcs(spark, data_dir).count()
+    tri = E.colorful_triangle_estimate(edges, E.color_classes(rows, sample_edges))
     wedges = C.wedge_count(G.simple_degrees(edges))
     both = C.side_by_side(tri, wedges)
     est = safe_ratio(3.0 * F.col("triangles_estimate"), F.col("wedges"))

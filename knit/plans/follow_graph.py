@@ -105,6 +105,13 @@ def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_clustering_of(read_follow_arcs(spark, data_dir))
 
 
+def local_clustering_without_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Textbook local clustering: as :func:`local_clustering`, but a
+    self-follow does not count in the degree (the job's ``drop_self_loops``
+    option).  Accounts whose only follows are self-follows have no row."""
+    return local_clustering_of(read_follow_arcs(spark, data_dir), drop_self_loops=True)
+
+
 def global_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-graph figures: ``vertices, triangles, gcc, gcc_pairs``."""
     return global_clustering_of(read_follow_arcs(spark, data_dir))
@@ -283,3 +290,5 @@ VERTEX_COUNT_SQL = f"""
 WITH {_SYM_ARCS}
 SELECT count(*) AS vertices FROM deg
 """
+
+LOCAL_CLUSTERING_WITHOUT_SELF_LOOPS_SQL = local_clustering_sql(FOLLOW_ARCS_SQL + " AND follower_id <> followee_id")

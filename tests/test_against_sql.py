@@ -20,6 +20,7 @@ CASES = [
     (follow_graph, "vertex_triangle_counts", ["vertex"]),
     (follow_graph, "total_triangles", None),
     (follow_graph, "local_clustering", ["vertex"]),
+    (follow_graph, "local_clustering_without_self_loops", ["vertex"]),
     (follow_graph, "global_clustering", None),
     (follow_graph, "directed_local_clustering", ["vertex"]),
     (follow_graph, "symmetrize_edges", ["src", "dst"]),

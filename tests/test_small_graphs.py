@@ -161,3 +161,19 @@ def test_transitivity_is_textbook_value(spark):
     row = C.transitivity(T.total_triangles(fonl), C.wedge_count(fonl)).collect()[0]
     assert (row.triangles, row.wedges) == (1, 5)
     assert row.transitivity == pytest.approx(3 / 5)
+
+
+try:
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+except ImportError:
+    given = None
+
+if given is not None:
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=60))
+    def test_property_against_brute_force(spark, pairs):
+        expected = brute_force(pairs)
+        got = {r.vertex: (r.degree, r.triangles) for r in local_clustering_of(arcs_df(spark, pairs)).collect()}
+        assert got == expected
