@@ -177,3 +177,19 @@ if given is not None:
         expected = brute_force(pairs)
         got = {r.vertex: (r.degree, r.triangles) for r in local_clustering_of(arcs_df(spark, pairs)).collect()}
         assert got == expected
+
+
+def test_hub_with_a_third_of_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    n = 30_000
+    # A made-up graph: hub 0 tied to every third vertex, plus a ring and chords.
+    hub = spark.range(1, n, 3).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    ring = spark.range(1, n).select(F.col("id").alias("src"), ((F.col("id") % (n - 1)) + 1).alias("dst"))
+    chords = spark.range(1, n).select(F.col("id").alias("src"), (((F.col("id") * 7919) % (n - 1)) + 1).alias("dst"))
+    res = local_clustering_of(hub.unionByName(ring).unionByName(chords))
+    hub_row = res.where("vertex = 0").collect()[0]
+    others = [(i, (i % (n - 1)) + 1) for i in range(1, n)] + [(i, ((i * 7919) % (n - 1)) + 1) for i in range(1, n)]
+    ties = {(min(a, b), max(a, b)) for a, b in others if a != b}
+    assert hub_row.degree == len(range(1, n, 3))
+    assert hub_row.triangles == sum(1 for a, b in ties if a % 3 == 1 and b % 3 == 1)
