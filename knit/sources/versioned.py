@@ -100,9 +100,15 @@ def read_latest(spark: SparkSession, table: str, key: list[str], schema: str) ->
     return read_latest_before(spark, table, key, schema, None)
 
 
-def read_latest_before(spark: SparkSession, table: str, key: list[str], schema: str, before: int | None) -> DataFrame:
+def read_latest_before(
+    spark: SparkSession, table: str, key: list[str], schema: str, before: int | None, only=None
+) -> DataFrame:
     """The newest row per ``key`` over the versions numbered below ``before``
-    (all versions when None): the table as it was before that version."""
+    (all versions when None): the table as it was before that version.
+
+    ``only`` (a function of the raw version rows) keeps just the rows of the
+    keys of interest before the newest-row aggregation, so a caller that needs
+    a few keys does not aggregate the whole log."""
     table = table.rstrip("/")
     found = [v for v in versions(spark, table) if before is None or v < before]
     paths = _complete_rows(spark, table, found)
@@ -110,6 +116,8 @@ def read_latest_before(spark: SparkSession, table: str, key: list[str], schema:
         return spark.createDataFrame([], schema)
     version = F.regexp_extract(F.col("_metadata.file_path"), rf"/{VERSION_COLUMN}=(\d+)/rows", 1).cast("long")
     all_rows = spark.read.schema(schema).parquet(*paths).withColumn(VERSION_COLUMN, version)
+    if only is not None:
+        all_rows = only(all_rows)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     values = [c for c in columns if c not in key]
     latest = all_rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(VERSION_COLUMN)).alias("r"))

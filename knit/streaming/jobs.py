@@ -142,11 +142,20 @@ def pair_state_stream(changes: DataFrame) -> DataFrame:
     )
 
 
-def pairs_as_of(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Pair states of the upsert log, over versions before ``before`` (all when None)."""
-    if before is None:
-        return versioned.read_latest(spark, table, ["follower_id", "followee_id"], PAIR_SCHEMA)
-    return versioned.read_latest_before(spark, table, ["follower_id", "followee_id"], PAIR_SCHEMA, before)
+def pairs_as_of(spark: SparkSession, table: str, before: int | None = None, accounts: DataFrame | None = None) -> DataFrame:
+    """Pair states of the upsert log, over versions before ``before`` (all when
+    None); with ``accounts`` (an ``account_id`` column), only the pairs that
+    involve one of them."""
+    only = None
+    if accounts is not None:
+        ids = accounts.select("account_id").distinct()
+
+        def only(rows: DataFrame) -> DataFrame:
+            by_follower = rows.join(ids.withColumnRenamed("account_id", "follower_id"), "follower_id", "left_semi")
+            by_followee = rows.join(ids.withColumnRenamed("account_id", "followee_id"), "followee_id", "left_semi")
+            return by_follower.unionByName(by_followee)
+
+    return versioned.read_latest_before(spark, table, ["follower_id", "followee_id"], PAIR_SCHEMA, before, only)
 
 
 def current_edges(pairs: DataFrame) -> DataFrame:
@@ -182,18 +191,18 @@ def follow_feed_sink(spark: SparkSession, root: str, counts: bool = False, trian
 
     def apply(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        before = pairs_as_of(session, pairs_table, before=epoch) if (counts or triangles) else None
         written = versioned.write_epoch(batch, pairs_table, epoch)
         # The batch's rows as written, so later steps do not rerun the stateful aggregation.
         batch = session.read.schema(PAIR_SCHEMA).parquet(written)
+        # Both updates only need the pairs around the accounts this batch touched:
+        # their degrees, their ties and the ties that could close a triangle with them.
+        touched = batch.select(F.explode(F.array("follower_id", "followee_id")).alias("account_id")).distinct()
         if counts:
-            after = pairs_as_of(session, pairs_table)
-            touched = batch.select(
-                F.explode(F.array("follower_id", "followee_id")).alias("account_id")
-            ).distinct()
+            after = pairs_as_of(session, pairs_table, accounts=touched)
             versioned.write_epoch(follow_count_rows(after, touched), f"{root}/counts", epoch)
         if triangles:
-            after = pairs_as_of(session, pairs_table)
+            before = pairs_as_of(session, pairs_table, before=epoch, accounts=touched)
+            after = pairs_as_of(session, pairs_table, accounts=touched)
             e_before, e_after = current_edges(before), current_edges(after)
             ties = batch.where(F.col("follower_id") != F.col("followee_id")).select(
                 F.least("follower_id", "followee_id").alias("u"), F.greatest("follower_id", "followee_id").alias("v")
@@ -207,7 +216,11 @@ def follow_feed_sink(spark: SparkSession, root: str, counts: bool = False, trian
                 .agg(F.sum("n").alias("d"))
                 .where(F.col("d") != 0)
             )
-            stored = versioned.read_latest_before(session, f"{root}/triangles", ["vertex"], TRIANGLE_SCHEMA, epoch)
+            moved = delta.select("vertex")
+            stored = versioned.read_latest_before(
+                session, f"{root}/triangles", ["vertex"], TRIANGLE_SCHEMA, epoch,
+                only=lambda rows: rows.join(moved, "vertex", "left_semi"),
+            )
             rows = delta.join(stored, "vertex", "left").select(
                 "vertex", (F.coalesce("triangles", F.lit(0).cast("long")) + F.col("d")).cast("long").alias("triangles")
             )
