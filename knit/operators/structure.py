@@ -71,35 +71,38 @@ def both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """Component of every vertex: ``vertex, component`` (the smallest id in it).
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbors, then the label of its
-    label.  Labels only decrease and are always ids of the same component,
-    so the fixed point gives every vertex its component's smallest id; the
-    jumps cut the number of rounds well below the diameter in practice.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The smallest id reachable from each vertex of ``edges`` (``u, v``): ``vertex, component``.
+
+    Alternates two steps (Kiveris et al., SoCC 2014) until no edge changes.
+    The large star ties each vertex's greater neighbors to its smallest
+    neighbor, the small star does so for the smaller ones.  Paths halve, so a
+    long chain takes few rounds, and the edges never grow in number.  In the
+    end every vertex hangs from its component's smallest id.
     """
-    arcs = both_directions(edges)
-    rounds = _Rounds(vertices.sparkSession, "components")
-    labels = rounds.keep(vertices.select("vertex", F.col("vertex").alias("label")))
-    for _ in range(max_rounds):
-        heard = arcs.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label", F.lit(False).alias("own")
-        )
-        mine = labels.select("vertex", "label", F.lit(True).alias("own"))
-        best = mine.unionByName(heard).groupBy("vertex").agg(
-            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")
-        )
-        hop = best.select(F.col("vertex").alias("label"), F.col("label").alias("jump"))
-        jumped = F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label")))
-        labels = rounds.keep(
-            best.join(hop, "label", "left").select("vertex", jumped.alias("label"), (jumped != F.col("old")).alias("changed"))
-        )
-        if not _any_changed(labels):
-            return labels.select("vertex", F.col("label").alias("component"))
-        labels = labels.select("vertex", "label")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    rounds = _Rounds(edges.sparkSession, "components")
+    stars = rounds.keep(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    before = None
+    while True:
+        arcs = both_directions(stars)
+        least = arcs.groupBy(F.col("src").alias("at")).agg(F.min("dst").alias("least"))
+        large = arcs.join(least, F.col("src") == F.col("at")).where("dst > src").select(F.col("dst").alias("u"), F.least("least", "src").alias("v"))
+        down = large.distinct()
+        least = down.groupBy(F.col("u").alias("at")).agg(F.min("v").alias("least"))
+        small = down.join(least, F.col("u") == F.col("at")).select(F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("least").alias("v"))
+        stars = rounds.keep(small.distinct())
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+        if state == before:
+            return stars.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(
+                stars.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
+            )
+        before = state
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Component of every vertex: ``vertex, component`` (the smallest id in it)."""
+    labels = component_labels(edges).withColumnRenamed("vertex", "at")
+    return vertices.join(labels, F.col("vertex") == F.col("at"), "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
 
 
 def _h_index(values: DataFrame, key: list[str]) -> DataFrame:
