@@ -15,7 +15,7 @@ EDGE_LINE_SEPARATORS = r"[ \t\x0B\f\r]+"
 
 # A vertex id token: an optional sign and ASCII digits (the 64-bit range is
 # checked by the cast).
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
 
 def is_comment(line: Column) -> Column:

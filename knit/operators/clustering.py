@@ -88,7 +88,7 @@ def global_clustering(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
 def wedge_count(degrees: DataFrame) -> DataFrame:
     """One row ``wedges = sum k (k - 1) / 2`` over simple-graph degrees."""
     k = F.col("degree").cast("long")
-    return degrees.agg(F.coalesce(F.sum(k * (k - 1) / 2), F.lit(0)).cast("long").alias("wedges"))
+    return degrees.agg(F.coalesce(F.sum(F.shiftright(k * (k - 1), 1)), F.lit(0)).cast("long").alias("wedges"))
 
 
 def transitivity(triangles: DataFrame, wedges: DataFrame) -> DataFrame:

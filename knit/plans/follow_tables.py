@@ -98,7 +98,7 @@ def normalized_changes(changes: DataFrame) -> DataFrame:
     Redelivered copies are not removed here: the latest-event choice below is
     a maximum, which copies cannot change.
     """
-    action = F.lower(F.trim(F.col("action")))
+    action = F.lower(F.trim(F.col("action"), F.lit(" \t\n\r\f\v")))
     return changes.withColumn("action", action).where(action.isin(*FOLLOW_ACTIONS))
 
 

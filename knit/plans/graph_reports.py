@@ -97,13 +97,10 @@ def clustering_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per continent through the country lookup: ``continent, accounts, mean_lcc, triangles``.
-
-    The country lookup is a fixed, small table, so it is broadcast.
-    """
+    """Per continent through the country lookup: ``continent, accounts, mean_lcc, triangles``."""
     j = _clustering_with_accounts(spark, data_dir).withColumn("code", F.upper(F.trim(F.col("country"))))
     countries = read_table(spark, data_dir, "countries").select(F.col("country_code").alias("code"), "continent")
-    j = j.join(F.broadcast(countries), "code", "left")
+    j = j.join(countries, "code", "left")
     return j.groupBy(F.coalesce(F.col("continent"), F.lit("UNKNOWN")).alias("continent")).agg(
         F.count(F.lit(1)).alias("accounts"), F.avg("lcc").alias("mean_lcc"), F.sum("triangles").cast("long").alias("triangles")
     )
@@ -340,8 +337,9 @@ def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
         deg.select(F.col("vertex").alias("v"), F.col("degree").alias("kv")), "v"
     )
     ends = e.select(F.inline(F.array(F.struct(F.col("ku").alias("x"), F.col("kv").alias("y")), F.struct(F.col("kv").alias("x"), F.col("ku").alias("y")))))
-    r = F.corr(F.col("x").cast("double"), F.col("y").cast("double"))
-    return ends.agg((F.count(F.lit(1)) / 2).cast("long").alias("edges"), F.when(F.isnan(r), None).otherwise(r).alias("assortativity"))
+    # Both ends have the same degrees, so one variance stands for both.
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    return ends.agg((F.count(F.lit(1)) / 2).cast("long").alias("edges"), F.try_divide(F.covar_pop(x, y), F.var_pop(x)).alias("assortativity"))
 
 
 def current_members(group_members: DataFrame) -> DataFrame:
@@ -529,7 +527,7 @@ def monthly_transitivity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     running = Window.partitionBy("x").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     k_after = F.sum("n").over(running)
     gains = per_vertex.select(
-        "month", ((k_after * (k_after - 1) - (k_after - F.col("n")) * (k_after - F.col("n") - 1)) / 2).cast("long").alias("w")
+        "month", F.shiftright(k_after * (k_after - 1) - (k_after - F.col("n")) * (k_after - F.col("n") - 1), 1).alias("w")
     ).groupBy("month").agg(F.sum("w").alias("w"))
     t = timed_triangles(edges)
     t_month = t.groupBy(timestamp_month(F.greatest("t_ab", "t_ac", "t_bc")).alias("month")).agg(F.count(F.lit(1)).alias("t"))

@@ -28,7 +28,7 @@ from knit.functions.columns import is_comment, parse_edge_line
 from knit.operators import graph as G
 from knit.operators import triangles as T
 from knit.plans.follow_graph import graph_ctes
-from knit.plans.follow_tables import CURRENT_FOLLOWS_MERGE_SQL, change_events
+from knit.plans.follow_tables import CURRENT_FOLLOWS_MERGE_SQL, change_events, normalized_changes
 from knit.sources import versioned
 from knit.sources.tables import read_table
 
@@ -46,12 +46,13 @@ def table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, schema=None
 ) -> DataFrame:
     """The parquet table ``name`` of ``data_dir`` as a stream of its files:
-    ``<name>.parquet`` and, as they land, ``<name>-<part>.parquet``."""
+    ``<name>.parquet`` and, as they land, ``<name>-<part>.parquet``; each may be
+    a file or a folder of part files."""
     schema = schema or read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name},{name}-*}}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name},{name}-*}}.parquet")
 
 
 def run_to_end(writer) -> None:
@@ -272,16 +273,15 @@ def streaming_triangle_counts(spark: SparkSession, data_dir: str, root: str | No
     return rows.where(F.col("triangles") > 0)
 
 
-def hourly_activity_stream(changes: DataFrame, lateness: str = "30 days") -> DataFrame:
+def hourly_activity_stream(changes: DataFrame, lateness: str | None = None) -> DataFrame:
     """Follow and unfollow events per UTC hour of event time, updated as events
-    arrive, late ones included up to ``lateness`` behind the newest event.
+    arrive, however late; with ``lateness`` set, events further behind the
+    newest one are left out and the kept state is bounded.
     Redelivered events (same change id) count once."""
-    ev = (
-        changes.withColumn("action", F.lower(F.trim("action")))
-        .where(F.col("action").isin("follow", "unfollow"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["change_id", "event_time"])
-    )
+    ev = normalized_changes(changes)
+    if lateness:
+        ev = ev.withWatermark("event_time", lateness)
+    ev = ev.dropDuplicates(["change_id", "event_time"])
     return ev.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.when(F.col("action") == "follow", 1)).alias("follows"),
         F.count(F.when(F.col("action") == "unfollow", 1)).alias("unfollows"),
