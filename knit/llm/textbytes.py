@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts of about this many bytes are worked on at a time (one longer text: by itself).
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 #: A random odd 64-bit number for each byte value.
@@ -66,7 +66,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _sized_powers(base: int, size: int) -> np.ndarray:
-    return _powers(base, 1 << max(22, int(size).bit_length()))
+    return _powers(base, 1 << max(21, int(size).bit_length()))
 
 
 def prefix_sums(data: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
