@@ -1,4 +1,4 @@
-"""Iterative graph structure: connected components, cores, trusses, communities.
+"""Iterative graph structure: connected components, cores, trusses, communities, ranks.
 
 Each algorithm is a short loop of DataFrame steps driven from the Spark
 driver: only the loop counter and one "did anything change" bit come back to
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from knit.session import scratch_path
 from knit.sources import sinks
 
-DEFAULT_MAX_ROUNDS = 200
-
 
 class _Rounds:
     """Round states of one run, written under the checkpoint folder."""
@@ -49,6 +47,12 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once and read back: what every round of a run reads."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_own_folder(spark, path: str) -> None:
     """Delete a folder this module wrote earlier in the same run."""
     fs, jpath = sinks._fs(spark, path)
@@ -118,7 +122,7 @@ def _h_index(values: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Core number of every vertex: ``vertex, core``.
 
     Starting from the degrees, each round replaces a vertex's estimate with
@@ -132,15 +136,15 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = DEFAUL
     Neighbor estimates are capped at the vertex's own before counting, which
     keeps the per-vertex groups small.
     """
-    arcs = both_directions(edges)
-    degree = arcs.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
     rounds = _Rounds(vertices.sparkSession, "cores")
+    arcs = both_directions(_written(edges.select("u", "v"), f"{rounds.base}/edges"))
+    degree = arcs.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
     est = rounds.keep(
         vertices.select("vertex")
         .join(degree, "vertex", "left")
         .select("vertex", F.coalesce("degree", F.lit(0)).cast("long").alias("core"), F.lit(True).alias("changed"))
     )
-    for _ in range(max_rounds):
+    while True:
         moved = est.where(F.col("changed")).select(F.col("vertex").alias("src"))
         affected = arcs.join(moved, "src", "left_semi").select(F.col("dst").alias("vertex")).distinct()
         mine = est.select(F.col("vertex").alias("dst"), F.col("core").alias("own"))
@@ -157,7 +161,6 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = DEFAUL
         )
         if not _any_changed(est):
             return est.select("vertex", F.col("core").cast("int").alias("core"))
-    raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
 
 
 def _triangles_with(tri: DataFrame, edges: DataFrame) -> DataFrame:
@@ -171,9 +174,7 @@ def _triangles_with(tri: DataFrame, edges: DataFrame) -> DataFrame:
     return hits[0].unionByName(hits[1]).unionByName(hits[2]).distinct()
 
 
-def trussness(
-    edges: DataFrame, triangles: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, frontier_share: float = 0.1
-) -> DataFrame:
+def trussness(edges: DataFrame, triangles: DataFrame) -> DataFrame:
     """Trussness of every edge ``u < v``: ``u, v, trussness``.
 
     Each edge starts from its triangle support; each round replaces it with
@@ -183,16 +184,11 @@ def trussness(
     ``triangles`` holds ``a < b < c`` by id; it is written once for the run.
 
     An edge's value depends only on the edges it shares a triangle with, so
-    once few edges still change (under ``frontier_share`` of them), a round
-    recomputes only the edges of triangles that hold a changed edge, from the
-    triangles through them; finding those triangles is a scan of the triangle
-    table against a small set of edges instead of three shuffles of it.
+    after the first round only the edges of triangles that hold a changed edge
+    are computed again, from the triangles through them.
     """
-    spark = triangles.sparkSession
-    rounds = _Rounds(spark, "trusses")
-    tri_path = f"{rounds.base}/triangles"
-    triangles.select("a", "b", "c").write.parquet(tri_path)
-    tri = spark.read.parquet(tri_path)
+    rounds = _Rounds(triangles.sparkSession, "trusses")
+    tri = _written(triangles.select("a", "b", "c"), f"{rounds.base}/triangles")
     sides = F.array(
         F.struct(F.col("a").alias("u"), F.col("b").alias("v"), F.col("ac").alias("x"), F.col("bc").alias("y")),
         F.struct(F.col("a").alias("u"), F.col("c").alias("v"), F.col("ab").alias("x"), F.col("bc").alias("y")),
@@ -209,16 +205,8 @@ def trussness(
         .join(support, ["u", "v"], "left")
         .select("u", "v", F.coalesce("s", F.lit(0)).cast("long").alias("t"), F.lit(True).alias("changed"))
     )
-    total = est.count()
-    changed = total
-    for _ in range(max_rounds):
-        if changed > frontier_share * total:
-            through, affected = tri, None
-        else:
-            touched = _triangles_with(tri, est.where(F.col("changed")))
-            affected = touched.select(F.inline(tri_edges)).distinct()
-            through = _triangles_with(tri, affected)
-
+    through, affected = tri, None
+    while True:
         def side(p, q, name, state=est):
             return state.select(F.col("u").alias(p), F.col("v").alias(q), F.col("t").alias(name))
 
@@ -234,13 +222,14 @@ def trussness(
         est = rounds.keep(
             est.join(h, ["u", "v"], "left").select("u", "v", new.alias("t"), (new != F.col("t")).alias("changed"))
         )
-        changed = est.where(F.col("changed")).count()
-        if changed == 0:
+        if not _any_changed(est):
             return est.select("u", "v", (F.col("t") + 2).cast("int").alias("trussness"))
-    raise RuntimeError(f"trussness did not settle in {max_rounds} rounds")
+        touched = _triangles_with(tri, est.where(F.col("changed")))
+        affected = touched.select(F.inline(tri_edges)).distinct()
+        through = _triangles_with(tri, affected)
 
 
-def label_propagation(edges: DataFrame, vertices: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Communities by label propagation: ``vertex, community``.
 
     Every vertex starts in its own community; each round it joins the
@@ -248,26 +237,50 @@ def label_propagation(edges: DataFrame, vertices: DataFrame, rounds: int = 10) -
     smallest community id.  The choice per vertex is a maximum over
     ``(count, ~label)`` pairs (bitwise complement reverses the id order
     without overflow), an aggregate that combines map-side, so a hub's
-    neighbors are never gathered.  Stops early when no vertex moves.
+    neighbors are never gathered.
+
+    Ends when no vertex moves, or when the labels return to what they were in
+    an earlier round: vertices that all move at once can swap labels for ever.
     """
-    arcs = both_directions(edges)
     kept = _Rounds(vertices.sparkSession, "communities")
+    arcs = both_directions(_written(edges.select("u", "v"), f"{kept.base}/edges"))
     labels = kept.keep(vertices.select("vertex", F.col("vertex").alias("label")))
-    for _ in range(rounds):
+    seen = set()
+    while True:
         heard = arcs.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label", F.lit(0).alias("own")
+            F.col("dst").alias("vertex"), "label"
         )
-        mine = labels.select("vertex", "label", F.lit(1).alias("own"))
-        votes = mine.unionByName(heard).groupBy("vertex", "label").agg(
-            F.count(F.lit(1)).alias("n"), F.max("own").alias("own")
+        votes = labels.unionByName(heard).groupBy("vertex", "label").agg(
+            F.count(F.lit(1)).alias("n")
         )
-        best = votes.groupBy("vertex").agg(
-            F.max(F.struct(F.col("n"), F.bitwise_not(F.col("label")).alias("inv"))).alias("b"),
-            F.max(F.when(F.col("own") == 1, F.col("label"))).alias("old"),
-        )
-        new = F.bitwise_not(F.col("b.inv"))
-        labels = kept.keep(best.select("vertex", new.alias("label"), (new != F.col("old")).alias("changed")))
-        if not _any_changed(labels):
-            break
-        labels = labels.select("vertex", "label")
-    return labels.select("vertex", F.col("label").alias("community"))
+        best = votes.groupBy("vertex").agg(F.max(F.struct(F.col("n"), F.bitwise_not(F.col("label")).alias("inv"))).alias("b"))
+        labels = kept.keep(best.select("vertex", F.bitwise_not(F.col("b.inv")).alias("label")))
+        state = labels.agg(F.bit_xor(F.xxhash64("vertex", "label")), F.sum(F.xxhash64("label", "vertex").cast("decimal(38,0)"))).first()
+        if state in seen:
+            return labels.select("vertex", F.col("label").alias("community"))
+        seen.add(state)
+
+
+def pagerank(arcs: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """Rank of every vertex by the distinct arcs ``src, dst`` that lead to it: ``vertex, rank``; ranks add up to 1.
+
+    Each round passes a vertex's rank on in equal shares.  Vertices without an
+    outgoing arc share theirs among all.  Ends when no rank moves by more than
+    ``tolerance`` of itself.
+    """
+    rounds = _Rounds(vertices.sparkSession, "ranks")
+    out = arcs.groupBy("src").agg((1 / F.count(F.lit(1))).alias("share"))
+    links = _written(arcs.join(out, "src").select("src", "dst", "share"), f"{rounds.base}/links")
+    senders = out.select(F.col("src").alias("vertex"), F.lit(False).alias("ends"))
+    state = vertices.select("vertex").join(senders, "vertex", "left").select("vertex", F.coalesce("ends", F.lit(True)).alias("ends"))
+    n = max(vertices.count(), 1)
+    ranks = rounds.keep(state.withColumn("rank", F.lit(1.0 / n)))
+    while True:
+        held = ranks.where("ends").agg(F.sum("rank")).first()[0] or 0.0
+        passed = links.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
+        passed = passed.groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("share")).alias("passed"))
+        new = F.lit((1 - damping + damping * held) / n) + damping * F.coalesce("passed", F.lit(0.0))
+        moved = F.abs(new - F.col("rank")) > tolerance * new
+        ranks = rounds.keep(ranks.join(passed, "vertex", "left").select("vertex", "ends", new.alias("rank"), moved.alias("changed")))
+        if not _any_changed(ranks):
+            return ranks.select("vertex", "rank")

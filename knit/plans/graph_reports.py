@@ -181,11 +181,11 @@ def clustering_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     ``origin, vertices, edges, triangles, transitivity``.
 
     Vertices are ``struct<origin, id>``, so the triangle pipeline runs once.
+    An id that only follows itself in an origin is a vertex without ties.
     """
     follows = read_table(spark, data_dir, "follows")
     tagged = (
         follows.where(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull())
-        .where(F.col("follower_id") != F.col("followee_id"))
         .select(
             F.struct("origin", F.col("follower_id").alias("id")).alias("src"),
             F.struct("origin", F.col("followee_id").alias("id")).alias("dst"),
@@ -193,16 +193,16 @@ def clustering_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fonl = simple_fonl(tagged)
     k = F.col("degree").cast("long")
-    per_origin = fonl.groupBy(F.col("vertex.origin").alias("origin")).agg(
+    per_origin = degrees_with_isolated(tagged).groupBy(F.col("vertex.origin").alias("origin")).agg(
         F.count(F.lit(1)).alias("vertices"),
-        (F.sum(k) / 2).cast("long").alias("edges"),
-        F.sum(k * (k - 1) / 2).cast("long").alias("wedges"),
+        F.shiftright(F.sum(k), 1).alias("edges"),
+        F.sum(F.shiftright(k * (k - 1), 1)).alias("wedges"),
     )
-    tri = T._closed(fonl).groupBy(F.col("a.origin").alias("origin")).agg(
+    tri = T._closed(fonl).groupBy(F.col("a.origin").alias("of_origin")).agg(
         F.sum(F.size("closing")).cast("long").alias("triangles")
     )
     t = F.coalesce(F.col("triangles"), F.lit(0).cast("long"))
-    return per_origin.join(tri, "origin", "left").select(
+    return per_origin.join(tri, F.col("origin").eqNullSafe(F.col("of_origin")), "left").select(
         "origin", "vertices", "edges", t.alias("triangles"), safe_ratio(3 * t, F.col("wedges")).alias("transitivity")
     )
 
@@ -828,12 +828,12 @@ FROM per
 CLUSTERING_BY_ORIGIN_SQL = f"""
 WITH {graph_ctes(
     "SELECT origin || '|' || CAST(follower_id AS VARCHAR) AS s, origin || '|' || CAST(followee_id AS VARCHAR) AS d "
-    "FROM follows WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL AND follower_id <> followee_id"
+    "FROM follows WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL"
 )},
 kk AS (
-  SELECT split_part(v, '|', 1) AS origin, count(*) AS vertices, CAST(sum(k) // 2 AS BIGINT) AS edges,
-         sum(k * (k - 1) // 2) AS wedges
-  FROM k GROUP BY 1
+  SELECT split_part(v, '|', 1) AS origin, count(*) AS vertices, CAST(coalesce(sum(k.k), 0) // 2 AS BIGINT) AS edges,
+         coalesce(sum(k.k * (k.k - 1) // 2), 0) AS wedges
+  FROM deg LEFT JOIN k USING (v) GROUP BY 1
 ),
 t AS (SELECT split_part(a, '|', 1) AS origin, count(*) AS t FROM tri GROUP BY 1)
 SELECT kk.origin, vertices, edges, CAST(coalesce(t.t, 0) AS BIGINT) AS triangles,
