@@ -260,10 +260,15 @@ def choose(parent: np.ndarray, margin: np.ndarray) -> np.ndarray:
     return kept
 
 
-def main_text(html: str, model: BoostedTrees) -> str:
-    """The article's blocks, joined by empty lines; empty if there are none."""
-    nodes = parse(html)
-    margin = model.margin(node_features(nodes))
+def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
+    """Each page's article: its blocks, joined by empty lines; empty if there are none."""
+    parsed = [parse(html) for html in pages]
+    margins = model.margin(np.concatenate([node_features(nodes) for nodes in parsed]))
+    ends = np.cumsum([len(nodes) for nodes in parsed])
+    return [_chosen_text(nodes, margin) for nodes, margin in zip(parsed, np.split(margins, ends[:-1]))]
+
+
+def _chosen_text(nodes: list[Node], margin: np.ndarray) -> str:
     for i, node in enumerate(nodes):
         # Plain paragraphs and headings of a container follow it.
         if node.depth > 2 and node.marks == {_PROSE}:
@@ -284,7 +289,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches):
         for batch in blocks(batches, "html"):
-            texts = [main_text(html or "", model.value) for html in batch.column("html").to_pylist()]
+            texts = main_texts([html or "" for html in batch.column("html").to_pylist()], model.value)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     return pages.select("row", "html").mapInArrow(extract, StructType([pages.schema["row"]]).add("text", "string"))

@@ -128,8 +128,7 @@ def test_language_and_quality_on_held_out_documents(spark, data_root):
 def test_page_text():
     model = page_text.fit_page_model()
     page = '<body><nav><ul><li><a href="/">Home</a></ul></nav><div class="content"><h1>A &amp; B</h1><p>one  two<br>three<p>four <b>five</div><div id="comments"><p>so true</p></div><footer>(c)</footer>'
-    assert page_text.main_text(page, model) == "A & B\n\none two three\n\nfour five"
-    assert page_text.main_text("", model) == ""
+    assert page_text.main_texts([page, "", page], model) == ["A & B\n\none two three\n\nfour five", "", "A & B\n\none two three\n\nfour five"]
 
 
 def test_stages_take_odd_and_empty_tables(spark, docs, empty, scratch_dir):
