@@ -110,17 +110,19 @@ def fit_language_model(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS, m
         )
         .where(F.col("place") <= max_terms)
         .drop("place")
-        .toPandas()
+        .toArrow()
     )
-    languages = sorted(kept["lang"].unique())
+    languages = sorted(pc.unique(kept["lang"]).to_pylist())
+    of_lang = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int64)
+    of_n, term, times, total = (kept[c].to_numpy() for c in ("n", "term", "times", "total"))
     terms, scores = [], []
     for n in range(LONGEST + 1):
-        rows = kept[kept["n"] == n]
-        known, at = np.unique(rows["term"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-        totals = rows.groupby("lang")["total"].max().reindex(languages).fillna(1).to_numpy(np.float64)
+        rows = of_n == n
+        known, at = np.unique(term[rows].view(np.uint64), return_inverse=True)
+        totals = np.ones(len(languages))
+        totals[of_lang[rows]] = total[rows]
         table = np.tile(np.log(0.5 / (totals + 1)), (len(known), 1)).astype(np.float32)
-        column = np.searchsorted(languages, rows["lang"].to_numpy(str)) if len(rows) else np.zeros(0, int)
-        table[at, column] = np.log((rows["times"].to_numpy(np.float64) + 0.5) / (totals[column] + 1))
+        table[at, of_lang[rows]] = np.log((times[rows] + 0.5) / (totals[of_lang[rows]] + 1))
         terms.append(known)
         scores.append(table)
     return LanguageModel(languages, terms, scores)
