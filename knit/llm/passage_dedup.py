@@ -14,8 +14,10 @@ removed, in all places.  Strings never cross documents.
    common prefix has 0, 1, 2, ... bytes.  The search stops at ``LENGTH``; suffixes
    that are still together share a string of that length.
 
-An anchor that very many segments share is split by its place in the window,
-which is the same in equal windows.
+Where very many segments share an anchor, its windows are dealt out in bands by
+the anchor's place in them, which is the same in equal windows.  All windows of a
+band hold the same core of ``LENGTH - BAND + 1`` bytes, so only segments with
+equal cores need to meet.
 """
 
 from __future__ import annotations
@@ -23,17 +25,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from knit.llm.textbytes import blocks, flat_bytes, prefix_sums, span_hashes
 from knit.sources.tables import read_table
 
 #: Bytes of the shortest repeated string that is removed, and of the sub-strings that windows are sorted by.
 LENGTH, ANCHOR = 200, 48
-#: Distinct bytes that are searched together, and segments of one anchor that one task takes.
-SEARCH_BYTES, SEGMENTS = 1 << 20, 20_000
+#: Distinct bytes that are searched together.
+SEARCH_BYTES = 1 << 20
+#: Segments of one anchor from which on they are dealt out in bands, and the places of the anchor in a band.
+SEGMENTS, BAND = 20_000, 20
 
 _WINDOW = LENGTH - ANCHOR + 1
 #: Never part of a UTF-8 text; stands behind each segment.
@@ -130,10 +132,10 @@ def repeated_windows(segments: list[bytes], copies: np.ndarray) -> list[np.ndarr
 
 
 def _search(batches):
-    """Repeated stretches of each segment; rows come in order of anchor."""
+    """Repeated stretches of each segment; rows come in order of core."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
-    waiting: list[tuple[bytes, list]] = []  # distinct segments of anchors with several
-    size, anchor, met = 0, None, {}
+    waiting: list[tuple[bytes, list]] = []  # distinct segments of cores with several
+    size, core, met = 0, None, {}
 
     def stretches(members, windows):
         edges = np.flatnonzero(np.diff(np.concatenate([[0], windows.astype(np.int8), [0]])))
@@ -159,11 +161,11 @@ def _search(batches):
 
     for batch in blocks(batches, "segment", SEARCH_BYTES):
         rows = []
-        columns = [batch.column(c).to_pylist() for c in ("anchor", "band", "segment", "doc_id", "text_hash", "start")]
-        for a, band, segment, doc_id, text_hash, start in zip(*columns):
-            if (a, band) != anchor:
+        columns = [batch.column(c).to_pylist() for c in ("core", "segment", "doc_id", "text_hash", "start")]
+        for of_core, segment, doc_id, text_hash, start in zip(*columns):
+            if of_core != core:
                 settle(rows)
-                anchor, met = (a, band), {}
+                core, met = of_core, {}
                 if size >= SEARCH_BYTES:
                     search(rows)
                     size = 0
@@ -201,58 +203,57 @@ def _cut(batches):
             edges = [0, *(e for s in joined for e in (s["start"], s["stop"])), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append(joined)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.binary()), pa.array(removed, _SPANS)], ["row", "kept", "removed"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(removed, _SPANS)], ["doc_id", "kept", "removed"])
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``row``, ``kept`` (bytes, which may break characters) and ``removed`` (byte ranges) of ``row, doc_id, text``.
+    """``doc_id``, ``kept`` (bytes, which may break characters) and ``removed`` (byte ranges) of each row of ``doc_id, text``.
 
-    Null and empty texts keep nothing and lose nothing.
+    Null and empty texts keep nothing and lose nothing.  Repeated rows are copies of each other.
     """
-    # One shuffle of the texts serves both joins below.
-    key = [F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_hash")]
-    texts = docs.select("row", *key, "text")
-    anchors = texts.select("doc_id", "text_hash", "text").mapInArrow(
-        _anchors, "doc_id long, text_hash long, start int, windows int, at int, anchor long"
+    # Both joins below read the same columns, so one shuffle of the texts serves both.
+    texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_hash"), "text")
+    anchors = texts.mapInArrow(_anchors, "doc_id long, text_hash long, start int, windows int, at int, anchor long")
+    times = anchors.groupBy(F.col("anchor").alias("of_anchor")).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    width = F.when(F.col("times") > SEGMENTS, BAND).otherwise(_WINDOW)
+    again = (
+        anchors.join(times, F.col("anchor") == F.col("of_anchor"))
+        .select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "start", "windows", "at", width.alias("width"))
+        .repartition("of_id", "of_hash")
+        .distinct()
     )
-    times = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
-    bands = F.least(F.lit(_WINDOW), F.ceil(F.col("times") / SEGMENTS)).cast("int")
-    again = anchors.withColumn("times", times).where("times > 1").withColumn("bands", bands).drop("times").distinct()
-    named = again.select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "start", "windows", "at", "anchor", "bands")
     same = (F.col("doc_id") == F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
     # Windows of a band have the anchor at an offset from ``width * band`` on, before ``width * (band + 1)``.
-    width = F.ceil(F.lit(_WINDOW) / F.col("bands")).cast("int")
-    begin = F.greatest(F.col("start"), F.col("at") - width * (F.col("band") + 1) + 1)
-    end = F.least(F.col("start") + F.col("windows"), F.col("at") - width * F.col("band") + 1)
+    last = F.col("at") - F.col("start")
+    bands = F.sequence(F.floor((last - F.col("windows") + 1) / F.col("width")), F.floor(last / F.col("width")))
+    lowest = (F.col("width") * F.col("band")).cast("int")
+    begin = F.greatest(F.col("start"), F.col("at") - lowest - F.col("width") + 1)
+    end = F.least(F.col("start") + F.col("windows"), F.col("at") - lowest + 1)
+    data = F.col("text").cast("binary")
     segments = (
-        texts.join(named, same)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .select("anchor", "band", "doc_id", "text_hash", "text", begin.alias("start"), end.alias("end"))
-        .where("end > start")
+        texts.join(again.withColumn("band", F.explode(bands)), same)
         .select(
-            "anchor", "band", "doc_id", "text_hash", "start",
-            F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start") - 1 + LENGTH).alias("segment"),
+            F.xxhash64("band", "width", F.substring(data, F.col("at") - lowest + 1, F.lit(LENGTH + 1) - F.col("width"))).alias("core"),
+            "doc_id", "text_hash", begin.alias("start"), F.substring(data, begin + 1, end - begin - 1 + LENGTH).alias("segment"),
         )
     )
-    found = segments.repartition("anchor", "band").sortWithinPartitions("anchor", "band").mapInArrow(
-        _search, "doc_id long, text_hash long, start int, stop int"
-    )
+    found = segments.repartition("core").sortWithinPartitions("core").mapInArrow(_search, "doc_id long, text_hash long, start int, stop int")
     spans = found.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    joined = texts.join(spans, same, "left").select("row", "text", "spans")
-    spans_type = joined.schema["spans"].dataType
-    schema = StructType([joined.schema["row"]]).add("kept", "binary").add("removed", spans_type)
-    return joined.mapInArrow(_cut, schema)
+    # A null id adds nothing to the hash.
+    doc_id = F.when(F.col("text_hash") != F.xxhash64("text"), F.col("doc_id")).alias("doc_id")
+    return texts.join(spans, same, "left").select(doc_id, "text", "spans").mapInArrow(
+        _cut, "doc_id long, kept binary, removed array<struct<start: int, stop: int>>"
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
-    docs = read_table(spark, data_dir, "documents").select(F.struct("doc_id").alias("row"), "doc_id", "text")
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
-    return without_repeated_passages(docs).select(
-        "row.doc_id",
+    return without_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
         (F.length("kept") + lost).cast("long").alias("n_bytes"),
         lost.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),

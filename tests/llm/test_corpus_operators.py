@@ -42,7 +42,10 @@ def empty(spark):
     return spark.createDataFrame([], COLUMNS)
 
 
-def test_passages_match_a_count_of_all_strings(docs):
+@pytest.mark.parametrize("most", [20_000, 1])
+def test_passages_match_a_count_of_all_strings(docs, monkeypatch, most):
+    monkeypatch.setattr(passage_dedup, "SEGMENTS", most)
+    docs = docs.unionByName(docs.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("long")))
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     times = defaultdict(int)
     for _, text in rows:
@@ -52,8 +55,8 @@ def test_passages_match_a_count_of_all_strings(docs):
     for doc_id, text in rows:
         gone = {j for i in range(len(text) - 199) if times[text[i : i + 200]] > 1 for j in range(i, i + 200)}
         expected.add((doc_id, bytes(b for j, b in enumerate(text) if j not in gone)))
-    found = passage_dedup.without_repeated_passages(docs.select(F.struct("doc_id").alias("row"), "doc_id", "text"))
-    assert {(r.row.doc_id, bytes(r.kept)) for r in found.collect()} == expected
+    found = passage_dedup.without_repeated_passages(docs).collect()
+    assert {(r.doc_id, bytes(r.kept)) for r in found} == expected and len(found) == len(rows)
 
 
 @pytest.mark.parametrize(("words", "share"), [(4, 85), (5, 80), (1, 50)])
