@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knit.llm.storage import stored
 from knit.llm.textbytes import blocks, flat_bytes, prefix_sums, span_hashes
 from knit.sources.tables import read_table
 
@@ -218,6 +219,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_hash"), "text")
     anchors = texts.mapInArrow(_anchors, "doc_id long, text_hash long, start int, windows int, at int, anchor long")
     times = anchors.groupBy(F.col("anchor").alias("of_anchor")).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Read from files, the counts are shuffled by themselves, and Spark can split the join's frequent anchors.
+    times = stored(times, "anchor-counts")
     width = F.when(F.col("times") > SEGMENTS, BAND).otherwise(_WINDOW)
     again = (
         anchors.join(times, F.col("anchor") == F.col("of_anchor"))
