@@ -141,3 +141,10 @@ def test_stages_take_odd_and_empty_tables(spark, docs, empty, scratch_dir):
         extra = docs.withColumn("row", F.lit(1)).withColumn("rank", F.lit("x"))
         out = stage(spark, extra, scratch_dir)
         assert out.columns == extra.columns and out.count() > 0, name
+
+
+def test_empty_tables_and_texts_without_letters(spark, empty):
+    assert passage_dedup.without_repeated_passages(empty).count() == 0
+    assert page_text.with_main_text(spark.createDataFrame([], "row struct<id: int>, html string")).count() == 0
+    odd = spark.createDataFrame([(1, None, "en", "a", 0), (None, "", None, None, 0), (3, "123 !", "en", "a", 5), (4, "hello world", "en", None, 11)], COLUMNS)
+    assert [r.doc_id for r in language.documents_in_known_languages(odd).collect()] == [4]
