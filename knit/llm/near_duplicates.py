@@ -213,8 +213,8 @@ def _first_of_key(batches):
         yield pa.record_batch({"u": pa.array(pairs[:, 0]), "v": pa.array(pairs[:, 1])})
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id``: the smallest ``doc_id`` that links lead to, itself included."""
+def group_labels(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, label``: texts that links connect have one label, whatever their ids; null for an empty set."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def describe(batches):
@@ -268,7 +268,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, share: int = SHAR
     labelled = vertices.join(groups, F.col("vertex") == F.col("at"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "vertex").alias("label")
     )
-    labelled = stored(labelled, "ngram-groups")
+    return stored(labelled, "ngram-groups")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id``: the smallest ``doc_id`` that links lead to, itself included."""
+    labelled = group_labels(docs, words, share)
     smallest = labelled.where("label is not null").groupBy(F.col("label").alias("of_label")).agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, F.col("label") == F.col("of_label"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
@@ -293,10 +298,13 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``; repeated rows count once."""
-    groups = near_duplicate_groups(docs).where("doc_id <=> component_id")
-    kept = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_hash")).alias("empty")).agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("of")
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``; repeated rows count once.
+
+    Groups are told apart by their texts, so ids may be null or stand for several texts.
+    """
+    alone = F.when(F.col("label").isNull(), F.struct("doc_id", "text_hash")).alias("alone")
+    kept = group_labels(docs).groupBy("label", alone).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("of")
     )
     kept = stored(kept.select(F.col("of.doc_id").alias("of_id"), F.col("of.text_hash").alias("of_hash")).distinct(), "group-heads")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("at_id"), F.xxhash64("text").alias("text_hash"))

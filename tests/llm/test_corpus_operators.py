@@ -73,6 +73,14 @@ def test_near_duplicates_match_all_pairs(docs, words, share):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(rows[i][0], len(sets[i]), first[group[i]]) for i in range(len(rows))}
 
 
+def test_one_of_each_group_needs_no_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d = (prose(rng, 40) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, f"{d} more"), (None, f"{c} more"), (None, None), (None, "")]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [(None, a), (None, b), (1, c), (1, d), (None, None), (None, "")])
+
+
 def test_lines_lose_later_copies_only(spark):
     line, short = "one two three four five six seven eight nine ten", "a few words"
     rows = [(1, f"{line}\n{short}"), (2, f"{short}\nnew\n{line}"), (3, "six words\nin two lines\nand then five more words"), (4, "x\nsix words\nin two lines\nand then five more words"), (5, None), (6, "")]
