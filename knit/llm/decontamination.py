@@ -43,11 +43,11 @@ def text_key(text: Column) -> Column:
 
 
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Adds ``size`` and ``in_sketch`` to ``item_id, shingle`` (distinct).
+    """Adds ``size`` and ``in_sketch`` to ``item_key, shingle`` (distinct).
 
     Size classes double; the class's largest size sets the sketch's length.
     """
-    by_item = Window.partitionBy("item_id")
+    by_item = Window.partitionBy("item_key")
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("size")))
     length = largest - F.ceil(largest * containment - 1e-9) + 1
     return (
@@ -58,22 +58,28 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
 
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``text_key, item_id, item_shingles, shared_shingles`` for each text that holds an item."""
-    items = benchmark.select("item_id", F.explode(shingles(F.col("text"))).alias("shingle")).distinct()
+    """``text_key, item_id, item_shingles, shared_shingles`` for each text that holds an item.
+
+    Items are told apart by their texts, so ids may be null or stand for several items.
+    """
+    named = benchmark.select(text_key(F.col("text")).alias("item_key"), "item_id", "text")
+    items = named.select("item_key", F.explode(shingles(F.col("text"))).alias("shingle")).distinct()
     # Stored, so that Spark knows the sketches' size: small ones are broadcast, others joined by shuffle.
     sketched = stored(item_sketches(items, containment), "benchmark-shingles")
     texts = docs.select(text_key(F.col("text")).alias("text_key"), "text")
     hits = texts.select("text_key", F.explode(shingles(F.col("text"))).alias("shingle")).join(
-        sketched.where("in_sketch").select("item_id", "shingle"), "shingle"
+        sketched.where("in_sketch").select("item_key", "shingle"), "shingle"
     )
-    pairs = stored(hits.select("text_key", "item_id").distinct(), "benchmark-candidates")
+    pairs = stored(hits.select("text_key", "item_key").distinct(), "benchmark-candidates")
     suspects = texts.join(pairs.select("text_key").distinct(), "text_key")
     found = suspects.select("text_key", F.explode(shingles(F.col("text"))).alias("shingle")).join(sketched, "shingle")
     return (
-        found.join(pairs, ["text_key", "item_id"], "left_semi")
-        .groupBy("text_key", "item_id")
+        found.join(pairs, ["text_key", "item_key"], "left_semi")
+        .groupBy("text_key", "item_key")
         .agg(F.max("size").alias("item_shingles"), F.countDistinct("shingle").alias("shared_shingles"))
         .where(F.col("shared_shingles") >= F.col("item_shingles") * containment - 1e-9)
+        .join(named.select("item_key", "item_id").distinct(), "item_key")
+        .select("text_key", "item_id", "item_shingles", "shared_shingles")
     )
 
 

@@ -98,6 +98,16 @@ def test_leaks_need_most_of_an_item(spark):
     assert sorted(r.doc_id for r in decontamination.documents_without_leaks(docs, items).collect()) == [2, 3, 4]
 
 
+def test_leaks_of_items_with_null_and_shared_ids(spark):
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 20) for _ in range(3))
+    docs = spark.createDataFrame([(1, f"x {a} y"), (2, b), (3, c), (4, prose(rng, 20))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, a), (7, b), (None, c)], "item_id long, text string")
+    found = decontamination.contaminated_texts(docs, items).collect()
+    assert sorted(repr((r.item_id, r.item_shingles, r.shared_shingles)) for r in found) == ["(7, 16, 16)", "(7, 16, 16)", "(None, 16, 16)"]
+    assert [r.doc_id for r in decontamination.documents_without_leaks(docs, items).collect()] == [4]
+
+
 def test_targets_and_copies(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 90)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
