@@ -31,8 +31,9 @@ BLOCKS = frozenset(
     "html body article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("head title script style noscript template textarea select button svg iframe object".split())
+#: Elements whose content is never text of the page.  ``RAW`` ones hold no tags: only their own end tag ends them.
+RAW = frozenset("title script style noscript textarea iframe".split())
+HIDDEN = RAW | frozenset("head template select button svg object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: What an opening tag ends if it is still open.
 ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
@@ -55,6 +56,7 @@ MEANINGS = {
 _MEANING = {word: i for i, words in enumerate(MEANINGS.values()) for word in words.split()}
 _PROSE = _MEANING["p"]
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
+_HIDDEN_TAG = re.compile(r"<(/?)(template|select|button|svg|object)(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WHITE = re.compile(r"\s+")
 
@@ -70,13 +72,35 @@ class Node:
     linked: int = 0
 
 
+def _hidden_ends(html: str) -> dict[int, int]:
+    """Where hidden elements that have an end tag begin and end."""
+    ends, begun = {}, {}
+    for m in _HIDDEN_TAG.finditer(html):
+        tag = m[2].lower()
+        if not m[1]:
+            if tag != "svg" or not m[3].endswith("/"):
+                begun.setdefault(tag, []).append(m.start())
+        elif begun.get(tag):
+            ends[begun[tag].pop()] = m.end()
+    return ends
+
+
 def parse(html: str) -> list[Node]:
-    """Block elements in page order, each after its parent.  Broken markup is read as browsers do: open elements end with their parents."""
+    """Block elements in page order, each after its parent.
+
+    Broken markup is read as browsers do: open elements end with their parents.
+    A hidden element without an end tag ends where the next block begins or ends,
+    and the head also at its first text.
+    """
     nodes, open_tags = [Node("html", -1, 0)], [("html", 0)]
     block, at, links = 0, 0, 0
+    hidden, hidden_ends = "", None
 
     def say(text):
-        if text:
+        nonlocal hidden
+        if hidden == "head" and text.strip():
+            hidden = ""
+        if text and not hidden:
             node = nodes[open_tags[-1][1]]
             node.pieces.append((block, text))
             node.linked += len(text) if links else 0
@@ -97,16 +121,26 @@ def parse(html: str) -> list[Node]:
         if not m[2]:
             continue
         tag = m[2].lower()
+        if tag in BLOCKS or (m[1] and tag == hidden):
+            hidden = ""
         if m[1]:
             for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] == tag:
                     close(i)
                     break
             continue
-        if tag in HIDDEN:
+        if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|$)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
+        if tag in HIDDEN:
+            if hidden_ends is None and tag != "head":
+                hidden_ends = _hidden_ends(html)
+            if tag != "head" and m.start() in hidden_ends:
+                at = hidden_ends[m.start()]
+            elif tag != "svg" or not m[3].endswith("/"):
+                hidden = tag
+            continue
         if tag in BLOCKS or tag in ENDS:
             for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] == "p" or open_tags[i][0] in ENDS.get(tag, ()):

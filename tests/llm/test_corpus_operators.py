@@ -152,6 +152,25 @@ def test_page_text():
     assert page_text.main_texts([page, "", page], model) == ["A & B\n\none two three\n\nfour five", "", "A & B\n\none two three\n\nfour five"]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>T</title><meta charset=utf-8><body><p>one</p>", "one"),
+        ("<head> <title>T</title> one <b>two</b>", "one two"),
+        ("<head><script>'</head>'</script></head><p>one", "one"),
+        ('<p>one <svg viewBox="0 0 1 1" /> two</p><svg><text>x</text></svg><p>three', "one two three"),
+        ("<div><svg><path d=''></div><p>one", "one"),
+        ("<nav><button>Menu</nav><p>one</p><button><div>x</div>y</button> two", "one two"),
+        ("<select><option>x<p>one</p><object><object>x</object>y</object>two", "one two"),
+        ("<button>x<p>one</p><template><p>x</template><p>two", "one two"),
+    ],
+)
+def test_hidden_elements_end(html, text):
+    # Made-up pages with end tags left out.
+    pieces = sorted((piece for node in page_text.parse(html) for piece in node.pieces), key=lambda piece: piece[0])
+    assert " ".join(" ".join(piece for _, piece in pieces).split()) == text
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, empty, scratch_dir):
     spark.createDataFrame([(1, "no such item in any of the documents")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
