@@ -10,12 +10,16 @@ at least one is in the document.  Documents are searched for these sketches
 only, whose size depends on the benchmark alone; the few pairs found are then
 verified by exact containment.  Only built-in expressions are used.
 
-Words are runs of letters and digits, lower-cased.  Items with fewer words than a
-shingle match nothing; neither do null and empty texts.
+Words are runs of letters and digits, lower-cased; in scripts written without
+spaces each letter is a word.  An item with fewer words than a shingle is one run of
+all its words, and a document that holds this run holds the item.  Null texts and
+texts without words match nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +29,23 @@ from knit.sources.tables import read_table
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+_UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Bopomofo Thai Lao Khmer Myanmar Yi Javanese Balinese".split()) + "]"
 
 
-def shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Hashes of all runs of ``n`` words of the text; null if it has fewer."""
-    words = F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    runs = lambda h: F.when(
-        F.size(h) >= n, F.transform(F.sequence(F.lit(0), F.size(h) - n), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(n)]))
-    )
+def word_hashes(text: Column) -> Column:
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+    return F.transform(F.array_remove(F.split(spaced, _BETWEEN_WORDS), ""), lambda w: F.xxhash64(w))
+
+
+def _runs(hashes: Column, n: int) -> Column:
+    runs = F.transform(F.sequence(F.lit(0), F.size(hashes) - n), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(n)]))
+    return F.when(F.size(hashes) >= n, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def shingles(text: Column, sizes: Iterable[int] = (SHINGLE_WORDS,)) -> Column:
+    """Hashes of all runs of words of the text that have one of the ``sizes``."""
     # The words' hashes are bound to a name by a one-element array, so they are computed once.
-    return F.get(F.transform(F.array(hashes), runs), 0)
+    return F.get(F.transform(F.array(word_hashes(text)), lambda h: F.concat(*[_runs(h, n) for n in sizes])), 0)
 
 
 def text_key(text: Column) -> Column:
@@ -63,16 +73,20 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, containment: float
     Items are told apart by their texts, so ids may be null or stand for several items.
     """
     named = benchmark.select(text_key(F.col("text")).alias("item_key"), "item_id", "text")
-    items = named.select("item_key", F.explode(shingles(F.col("text"))).alias("shingle")).distinct()
+    words = named.select("item_key", word_hashes(F.col("text")).alias("words")).withColumn("run", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    shingled = F.coalesce(*[F.when(F.col("run") == n, _runs(F.col("words"), n)) for n in range(1, SHINGLE_WORDS + 1)])
+    items = words.select("item_key", "run", F.explode(shingled).alias("shingle")).distinct()
     # Stored, so that Spark knows the sketches' size: small ones are broadcast, others joined by shuffle.
     sketched = stored(item_sketches(items, containment), "benchmark-shingles")
+    # Documents are cut only into runs as long as the items have; these are few.
+    sizes = sorted(row.run for row in sketched.select("run").distinct().collect()) or [SHINGLE_WORDS]
     texts = docs.select(text_key(F.col("text")).alias("text_key"), "text")
-    hits = texts.select("text_key", F.explode(shingles(F.col("text"))).alias("shingle")).join(
+    hits = texts.select("text_key", F.explode(shingles(F.col("text"), sizes)).alias("shingle")).join(
         sketched.where("in_sketch").select("item_key", "shingle"), "shingle"
     )
     pairs = stored(hits.select("text_key", "item_key").distinct(), "benchmark-candidates")
     suspects = texts.join(pairs.select("text_key").distinct(), "text_key")
-    found = suspects.select("text_key", F.explode(shingles(F.col("text"))).alias("shingle")).join(sketched, "shingle")
+    found = suspects.select("text_key", F.explode(shingles(F.col("text"), sizes)).alias("shingle")).join(sketched, "shingle")
     return (
         found.join(pairs, ["text_key", "item_key"], "left_semi")
         .groupBy("text_key", "item_key")

@@ -108,6 +108,15 @@ def test_leaks_of_items_with_null_and_shared_ids(spark):
     assert [r.doc_id for r in decontamination.documents_without_leaks(docs, items).collect()] == [4]
 
 
+def test_leaks_of_short_items_and_items_without_spaces(spark):
+    items = [(1, "水は百度で沸騰しますか"), (2, "กรุงเทพ"), (3, "Two plus two?"), (4, "北京")]
+    texts = ["問い。水は百度で沸騰しますか。はい", "อยู่กรุงเทพมาก", "so two, plus TWO is", "我在北京。", "two plus one two", "北の京", "水は冷たい"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(r.item_id for r in decontamination.contaminated_texts(docs, benchmark).collect()) == [1, 2, 3, 4]
+    assert sorted(r.doc_id for r in decontamination.documents_without_leaks(docs, benchmark).collect()) == [4, 5, 6]
+
+
 def test_targets_and_copies(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 90)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
