@@ -9,16 +9,18 @@ end the calibrated views are combined, and all documents are scored.
 
 The views are logistic regressions on hashed features.  They are fitted on the
 features of a bounded sample by hash and sent to the executors; scoring reads
-every text.
+every text.  Rare labels are sampled at a higher rate, and the odds are then
+corrected to those of all labelled documents.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knit.llm.fingerprint import distinct_terms
@@ -27,6 +29,8 @@ from knit.sources.tables import read_table
 
 #: Documents that are fitted on at most: labelled ones, and unlabelled ones for pseudo-labels.
 MAX_LABELLED, MAX_UNLABELLED = 8000, 4000
+#: Of each combination of labels at least so many documents are fitted on, or all if there are fewer.
+MIN_ALIKE = 1000
 ROUNDS = 2
 #: A view is sure of a document whose calibrated probability is at least this far from 0 or 1.
 SURE = 0.97
@@ -160,17 +164,21 @@ class CoTrained:
         return _chance(margins @ self.weights[:-1] + self.weights[-1])
 
 
-def co_train(features: dict[str, Features], y: np.ndarray, held_back: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> CoTrained | None:
+def co_train(features: dict[str, Features], y: np.ndarray, held_back: np.ndarray, rounds: int = ROUNDS, sure: float = SURE, weight: np.ndarray | None = None) -> CoTrained | None:
     """Fits both views on documents with labels ``y`` (NaN: none).
 
     Labelled documents in ``held_back`` only calibrate and combine the views.
-    Pseudo-labels never replace labels.  None if the labels do not hold both
+    Pseudo-labels never replace labels.  ``weight`` is the number of documents that
+    each one stands for; probabilities are those among all of them.  None if the labels do not hold both
     classes on either side.
     """
     known = np.where(held_back, np.nan, y)
     check = held_back & ~np.isnan(y)
     if len(np.unique(y[check])) < 2 or len(np.unique(known[~np.isnan(known)])) < 2:
         return None
+    stands_for = np.ones(len(y)) if weight is None else weight
+    odds = lambda chosen, w: np.log(w[chosen & (y == 1)].sum() / w[chosen & (y == 0)].sum())
+    correction = odds(~np.isnan(y), stands_for) - odds(check, np.ones(len(y)))
     lessons = {v: known for v in features}
     for last in [False] * rounds + [True]:
         views = {}
@@ -178,10 +186,10 @@ def co_train(features: dict[str, Features], y: np.ndarray, held_back: np.ndarray
             taught = ~np.isnan(lessons[v])
             views[v] = fit_view(x.rows(taught), lessons[v][taught])
             scale, shift = _weigh(views[v].margin(x)[check, None], y[check])
-            views[v].calibration = views[v].calibration * scale + [0, shift]
+            views[v].calibration = views[v].calibration * scale + [0, shift + correction]
         if last:
             margins = np.stack([views[v].margin(features[v])[check] for v in views], axis=1)
-            return CoTrained(views, _weigh(margins, y[check]))
+            return CoTrained(views, _weigh(margins, y[check]) + np.append(np.zeros(len(views)), correction))
         told = {v: _chance(views[v].margin(features[v])) for v in views}
         told = {v: np.where(p >= sure, 1.0, np.where(p <= 1 - sure, 0.0, np.nan)) for v, p in told.items()}
         free = np.isnan(y)
@@ -189,17 +197,31 @@ def co_train(features: dict[str, Features], y: np.ndarray, held_back: np.ndarray
     return None
 
 
+def held_back_part(y: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A quarter of the documents of each class by their hash, at least one of two; copies stay together."""
+    held_back = np.zeros(len(y), bool)
+    for value in np.unique(y[~np.isnan(y)]):
+        alike = np.flatnonzero(y == value)
+        held_back[alike] = np.unique(place[alike], return_inverse=True)[1] % 4 == 1
+    return held_back
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, targets=TARGETS) -> DataFrame:
-    """``text, source, lang, held_back`` and the targets of a bounded sample by hash; one label for each document."""
-    one = labels.groupBy("doc_id").agg(*[F.max(t).cast("double").alias(t) for t in targets])
-    place = lambda salt: F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 20))
-    n_labelled, n_docs = labels.count(), docs.count()
-    most = max(MAX_LABELLED / max(n_labelled, 1), MAX_UNLABELLED / max(n_docs - n_labelled, 1))
-    rows = docs.where(place("sample") < most * (1 << 20)).select("doc_id", "text", "source", "lang").join(one, "doc_id", "left")
-    share = F.when(F.coalesce(*targets).isNotNull(), MAX_LABELLED / max(n_labelled, 1)).otherwise(MAX_UNLABELLED / max(n_docs - n_labelled, 1))
-    return rows.where(F.col("text").isNotNull() & (place("sample") < share * (1 << 20))).select(
-        "text", "source", "lang", *targets, (place("part") < (1 << 18)).alias("held_back")
-    )
+    """``text, source, lang, place, weight`` and the targets of a bounded sample by hash; one label for each document."""
+    one = labels.groupBy("doc_id").agg(*[F.max(t).cast("double").alias(t) for t in targets]).where(F.coalesce(*targets).isNotNull())
+    place = lambda salt: F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 40))
+    within = lambda share: place("sample") < share * (1 << 40)
+    alike = one.groupBy(*targets).count().collect()
+    n_labelled, n_docs = sum(row["count"] for row in alike), docs.count()
+    share = F.lit(0.0)
+    for row in alike:
+        same = [F.col(t).eqNullSafe(F.lit(row[t]).cast("double")) for t in targets]
+        share = F.when(reduce(Column.__and__, same), min(1.0, max(MAX_LABELLED / n_labelled, MIN_ALIKE / row["count"]))).otherwise(share)
+    labelled = one.withColumn("share", share).where(within(F.col("share"))).select("doc_id", *targets, (1 / F.col("share")).alias("weight"))
+    others = docs.select("doc_id").where(within(min(1.0, MAX_UNLABELLED / max(n_docs - n_labelled, 1)))).distinct().join(one, "doc_id", "left_anti")
+    chosen = labelled.unionByName(others.withColumns({t: F.lit(None).cast("double") for t in targets} | {"weight": F.lit(1.0)}))
+    rows = docs.where("text is not null").select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+    return rows.select("text", "source", "lang", *targets, place("part").alias("place"), "weight")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, targets=TARGETS) -> dict[str, CoTrained | None]:
@@ -213,10 +235,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, targets=TARGETS) -> dict[str
                 ends = np.searchsorted(x.row, np.arange(len(batch) + 1)).astype(np.int32)
                 columns[f"{v}_buckets"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(x.bucket.astype(np.int32)))
                 columns[f"{v}_numbers"] = pa.array(list(x.numbers), pa.list_(pa.float64()))
-            yield pa.record_batch(columns | {t: batch.column(t) for t in (*targets, "held_back")})
+            yield pa.record_batch(columns | {t: batch.column(t) for t in (*targets, "place", "weight")})
 
     kinds = [f"{v}_buckets array<int>, {v}_numbers array<double>" for v in ("text", "page")] + [f"{t} double" for t in targets]
-    sample = training_sample(docs, labels, targets).mapInArrow(features, ", ".join([*kinds, "held_back boolean"])).toArrow().combine_chunks()
+    sample = training_sample(docs, labels, targets).mapInArrow(features, ", ".join([*kinds, "place long", "weight double"])).toArrow().combine_chunks()
     if not len(sample):
         return {t: None for t in targets}
     views = {}
@@ -224,8 +246,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, targets=TARGETS) -> dict[str
         buckets = sample[f"{v}_buckets"].combine_chunks()
         row = np.repeat(np.arange(len(sample)), buckets.value_lengths().to_numpy())
         views[v] = Features(np.array(sample[f"{v}_numbers"].to_pylist()), row, buckets.flatten().to_numpy().astype(np.int64))
-    held_back = sample["held_back"].to_numpy()
-    return {t: co_train(views, sample[t].to_numpy().astype(np.float64), held_back) for t in targets}
+    place, weight = sample["place"].to_numpy(), sample["weight"].to_numpy()
+    labelled = {t: sample[t].to_numpy().astype(np.float64) for t in targets}
+    return {t: co_train(views, y, held_back_part(y, place), weight=weight) for t, y in labelled.items()}
 
 
 def score_documents(docs: DataFrame, models: dict[str, CoTrained | None]) -> DataFrame:

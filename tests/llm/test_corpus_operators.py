@@ -155,6 +155,18 @@ def test_language_and_quality_on_held_out_documents(spark, data_root):
     assert scored.agg(F.avg(((F.col("p") >= 0.5) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.9
 
 
+def test_rare_labels_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_LABELLED", 400)
+    rng = random.Random(8)
+    # Made-up texts; every 500th is toxic and says so.
+    rows = [(i, prose(rng, 30) + (" vile slur" * 5 if i % 500 == 0 else ""), "en", "s", 200) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 500 == 0).cast("int").alias("toxic"))
+    scores = quality.score_documents(docs, quality.fit_quality(docs, labels)).select("doc_id", "toxic").collect()
+    toxic = {r.doc_id for r in scores if r.toxic is not None and r.toxic >= 0.5}
+    assert toxic == set(range(0, 20_000, 500))
+
+
 def test_page_text():
     model = page_text.fit_page_model()
     page = '<body><nav><ul><li><a href="/">Home</a></ul></nav><div class="content"><h1>A &amp; B</h1><p>one  two<br>three<p>four <b>five</div><div id="comments"><p>so true</p></div><footer>(c)</footer>'
