@@ -29,7 +29,9 @@ from knit.sources.tables import read_table
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Bopomofo Thai Lao Khmer Myanmar Yi Javanese Balinese".split()) + "]"
+_SCRIPTS = "Han Hiragana Katakana Bopomofo Thai Lao Khmer Myanmar Yi Javanese Balinese".split()
+# All of these lie above U+0E00; other letters fail this quick test, and their script is not looked up.
+_UNSPACED = r"[\u0E00-\x{10FFFF}&&[" + "".join(rf"\p{{Is{script}}}" for script in _SCRIPTS) + "]]"
 
 
 def word_hashes(text: Column) -> Column:
