@@ -5,7 +5,9 @@ at least ``share`` percent; a group is what links connect.
 
 1. *Blocks.*  Sets that link differ in a bounded number of n-grams.  Dealt into
    more parts than that by hash, at least one part is the same in both.  Each
-   part's hash is a key, and sets with a common key land in one block.
+   part's hash is a key, and sets with a common key land in one block.  Where a
+   set has so many empty parts that only those might agree, the first few of its
+   n-grams in order of hash are keys too, so no link is ever missed.
 2. *Prefix tree.*  The sets of a block are ordered alike, most frequent n-grams
    first, and stored in a tree, where sets with the same beginning share nodes.
    Each set walks the tree level by level, adding up overlaps once for all sets
@@ -26,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knit.llm.storage import stored
@@ -67,37 +69,57 @@ def set_hashes(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]])
 
 
+def size_classes(largest: int) -> np.ndarray:
+    """First sizes of classes so wide that similar sets lie in one class or in neighbouring ones."""
+    edges = [1]
+    while edges[-1] <= largest:
+        edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
+    return np.array(edges)
+
+
 def block_keys(grams: np.ndarray, first: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
     """``row, key``: sets of at least ``share`` percent similarity have a key in common.
 
     With sizes a and b such sets differ in at most ``(1-s)/(1+s) (a+b)`` n-grams.
-    Sizes are in classes so wide that two such sets lie in one class or in
-    neighbouring ones; each set is dealt out for its own class and the next.
-    A part that is empty in both sets tells nothing; where parts are few, more
-    deals make it all but impossible (under 1e-8) that only empty parts agree.
+    Every set is dealt out for its size class, and once more for the border of
+    each neighbouring class that holds sets similar to it.
     """
-    s = share / 100
-    width = 1.01 / s
     sizes = np.diff(first)
     row = np.repeat(np.arange(len(sizes)), sizes)
-    classes = np.floor(np.log(np.maximum(sizes, 1)) / np.log(width)).astype(np.int64)
+    edges = size_classes(int(sizes.max(initial=0)))
+    own = np.searchsorted(edges, sizes, side="right") - 1
+    partner = sizes * 100 // share
     rows, keys = [], []
-    for above in (0, 1):
-        parts = np.floor((1 - s) / (1 + s) * 2 * width ** (classes + above + 1)).astype(np.int64) + 1
-        for deal in range(4):
-            used = (sizes > 0) & ((deal == 0) | ((parts > 1) & (parts <= 16)))
-            chosen = used[row]
-            start = np.cumsum(np.where(used, parts, 0)) - parts
-            of_row, salt = row[chosen], np.uint64(deal + 1)
-            part = (mixed(grams[chosen] + salt) % parts[of_row].astype(np.uint64)).astype(np.int64)
-            order = np.argsort(start[of_row] + part, kind="stable")
-            slot, values = (start[of_row] + part)[order], mixed(grams[chosen] * _STEP)[order]
-            head = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else np.zeros(0, int)
-            if len(head):
-                owner, part = of_row[order][head], part[order][head]
-                tag = ((classes[owner] + above) * 4 + deal).astype(np.uint64)
-                rows.append(owner)
-                keys.append(mixed(np.add.reduceat(values, head) + mixed(part.astype(np.uint64) * np.uint64(256) + tag)))
+    # Within the class, across its upper border, and across its lower one.
+    for deal, border in ((0, own), (1, own), (1, own - 1)):
+        top = edges[np.clip(border + 1, 0, len(edges) - 1)] - 1
+        if deal == 0:
+            used, largest = sizes > 0, top
+        else:
+            largest = top * 100 // share
+            used = (sizes > 0) & (border >= 0) & np.where(border == own, partner > top, sizes <= largest)
+        differ = (100 - share) * (top + largest) // (100 + share)
+        parts = differ + 1 + np.ceil(0.012 * differ + 3 * np.sqrt(0.012 * differ)).astype(np.int64)
+        start = np.cumsum(np.where(used, parts, 0)) - np.where(used, parts, 0)
+        chosen = used[row]
+        of_row, values = row[chosen], grams[chosen]
+        slot = start[of_row] + (mixed(values + np.uint64(deal + 1)) % parts[of_row].astype(np.uint64)).astype(np.int64)
+        order = np.argsort(slot, kind="stable")
+        slot, by_slot, owner = slot[order], mixed(values * _STEP)[order], of_row[order]
+        head = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else np.zeros(0, int)
+        if not len(head):
+            continue
+        tag = (border * 2 + deal).astype(np.uint64)
+        owner, part = owner[head], (slot[head] - start[owner[head]]).astype(np.uint64)
+        rows.append(owner)
+        keys.append(mixed(np.add.reduceat(by_slot, head) + mixed(part * np.uint64(256) + tag[owner])))
+        # Parts that agree are one more, at least, than those that n-grams of either set alone can change.
+        empty = parts - np.bincount(owner, minlength=len(sizes))
+        most = (100 - share) * (sizes + np.minimum(partner, largest)) // (100 + share)
+        unsure = used & (empty >= parts - most)
+        at = np.flatnonzero(unsure[row] & (np.arange(len(grams)) - first[row] <= (sizes + -share * sizes // 100)[row]))
+        rows.append(row[at])
+        keys.append(mixed(grams[at] + mixed(tag[row[at]] + np.uint64(1 << 32))))
     return (np.concatenate(rows), np.concatenate(keys)) if rows else (np.zeros(0, int), np.zeros(0, np.uint64))
 
 
@@ -213,6 +235,11 @@ def _first_of_key(batches):
         yield pa.record_batch({"u": pa.array(pairs[:, 0]), "v": pa.array(pairs[:, 1])})
 
 
+def _id_hash() -> Column:
+    """A hash of ``doc_id`` that is never null; with the text's hash it names a row."""
+    return F.xxhash64(F.lit(0), "doc_id")
+
+
 def group_labels(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> DataFrame:
     """``doc_id, text_hash, n_shingles, label``: texts that links connect have one label, whatever their ids; null for an empty set."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -248,19 +275,21 @@ def group_labels(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> Dat
                 members.append(row)
         yield from _links(members, words, share)
 
-    vertices = stored(texts.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, vertex long"), "ngram-sets")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    vertices = stored(texts.mapInArrow(describe, f"doc_id {id_type}, text_hash long, n_shingles long, vertex long"), "ngram-sets")
     shared = texts.select("text").mapInArrow(keys, "key long, vertex long").repartition("key").sortWithinPartitions("key", "vertex")
     labels = stored(component_labels(shared.mapInArrow(_first_of_key, "u long, v long")), "ngram-blocks")
     members = vertices.join(labels.withColumnRenamed("component", "block"), "vertex").groupBy("block", "vertex").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("of")
     )
-    in_block = Window.partitionBy("block")
-    chunk = F.floor(F.sum("of.n_shingles").over(in_block.orderBy("vertex")) / CHUNK).cast("int")
-    members = members.select("block", "vertex", F.col("of.doc_id").alias("of_id"), F.col("of.text_hash").alias("of_hash"), chunk.alias("chunk"))
-    members = stored(members.withColumn("last", F.max("chunk").over(in_block)), "ngram-members")
+    members = stored(members.select("block", "vertex", "of.*"), "ngram-members")
+    chunks = members.groupBy(F.col("block").alias("at")).agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"))
+    members = members.join(chunks, F.col("block") == F.col("at")).select(
+        "block", "vertex", _id_hash().alias("of_id"), F.col("text_hash").alias("of_text"), "chunks", F.pmod(F.xxhash64("vertex"), "chunks").cast("int").alias("chunk")
+    )
     tasks = (
-        texts.join(members.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")))
-        .select("block", "vertex", "text", "chunk", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+        texts.join(members, (_id_hash() == F.col("of_id")) & (F.col("text_hash") == F.col("of_text")))
+        .select("block", "vertex", "text", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
         .select("block", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "vertex", "text")
     )
     links = tasks.repartition("block", "low", "high").sortWithinPartitions("block", "low", "high").mapInArrow(join, "u long, v long")
@@ -302,11 +331,16 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Groups are told apart by their texts, so ids may be null or stand for several texts.
     """
-    alone = F.when(F.col("label").isNull(), F.struct("doc_id", "text_hash")).alias("alone")
-    kept = group_labels(docs).groupBy("label", alone).agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("of")
+    rows = group_labels(docs).groupBy("label", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    rows = stored(rows.select("*", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("place")), "group-rows")
+    heads = rows.where("label is not null").groupBy(F.col("label").alias("of_label")).agg(F.min("place").alias("head"))
+    judged = rows.join(heads, F.col("label") == F.col("of_label"), "left").select(
+        _id_hash().alias("of_id"), F.col("text_hash").alias("of_text"), (F.coalesce("head", "place") == F.col("place")).alias("stays"), "copies"
     )
-    kept = stored(kept.select(F.col("of.doc_id").alias("of_id"), F.col("of.text_hash").alias("of_hash")).distinct(), "group-heads")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("at_id"), F.xxhash64("text").alias("text_hash"))
-    same = F.col("at_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["at_id", "text_hash"]).select("row.*")
+    # Most documents are in neither of these: only the others are looked up, and texts move only where those are many.
+    judged = stored(judged.where("not stays or copies > 1"), "group-others")
+    named = docs.select(F.struct("*").alias("row"), _id_hash().alias("at_id"), F.xxhash64("text").alias("at_text"))
+    same = (F.col("at_id") == F.col("of_id")) & (F.col("at_text") == F.col("of_text"))
+    single = named.join(judged, same, "left_anti")
+    repeated = named.join(judged.where("stays"), same, "left_semi").dropDuplicates(["at_id", "at_text"])
+    return single.unionByName(repeated).select("row.*")
