@@ -13,7 +13,7 @@ from knit.llm.language import documents_in_known_languages
 from knit.llm.line_dedup import documents_without_repeated_lines
 from knit.llm.mixing import mix_documents
 from knit.llm.near_duplicates import one_of_each_group
-from knit.llm.storage import stored
+from knit.session import remove_folder, scratch_path, scratch_removed
 from knit.sources.tables import read_table
 
 
@@ -52,8 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of ``data_dir`` after all stages."""
-    docs = read_table(spark, data_dir, "documents")
+    """The documents of ``data_dir`` after all stages.
+
+    Once a stage's documents are written, its own tables and the documents
+    before it are removed.
+    """
+    docs, before = read_table(spark, data_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with scratch_removed(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
