@@ -4,10 +4,11 @@ Two documents link when their sets of word n-grams have a Jaccard similarity of
 at least ``share`` percent; a group is what links connect.
 
 1. *Blocks.*  Sets that link differ in a bounded number of n-grams.  Dealt into
-   more parts than that by hash, at least one part is the same in both.  Each
-   part's hash is a key, and sets with a common key land in one block.  Where a
-   set has so many empty parts that only those might agree, the first few of its
-   n-grams in order of hash are keys too, so no link is ever missed.
+   more parts than that by hash, several parts are the same in both.  In one order
+   for all parts, those with the most rare n-grams first, the leading parts of
+   two such sets always have one in common (Chaudhuri et al., ICDE 2006).  Their
+   hashes are keys, and sets with a common key land in one block.  Which n-grams
+   are frequent decides only how large blocks get, never which links are found.
 2. *Prefix tree.*  The sets of a block are ordered alike, most frequent n-grams
    first, and stored in a tree, where sets with the same beginning share nodes.
    Each set walks the tree level by level, adding up overlaps once for all sets
@@ -30,15 +31,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from knit.llm.storage import stored
-from knit.llm.textbytes import blocks, mixed, word_hashes
+from knit.llm.textbytes import blocks, member, mixed, word_hashes
 from knit.operators.structure import component_labels
 from knit.sources.tables import read_table
 
 WORDS, SHARE = 5, 80
 #: n-grams of a block that are worked on in one task.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
+#: n-grams that a task counts at a time, and how often it must have seen one to report it; frequent n-grams in the end.
+COUNTED, OFTEN, FREQUENT = 1 << 18, 8, 200_000
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
@@ -69,6 +73,27 @@ def set_hashes(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]])
 
 
+class FrequentGrams:
+    """Counts of the most frequent n-grams in bounded memory, each too low by at most 1 / ``COUNTED`` of all n-grams seen."""
+
+    def __init__(self):
+        self.grams, self.counts, self.waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+    def add(self, grams: np.ndarray) -> None:
+        self.waiting.append(grams)
+        if sum(map(len, self.waiting)) > 4 * COUNTED:
+            self.merge()
+
+    def merge(self) -> None:
+        """Adds what waits to the counts (Misra and Gries's summary, merged as by Agarwal et al., PODS 2012)."""
+        new, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.waiting]), return_counts=True)
+        every, back = np.unique(np.concatenate([self.grams, new]), return_inverse=True)
+        counts = np.bincount(back, np.concatenate([self.counts, times]), len(every)).astype(np.int64)
+        if len(every) > COUNTED:
+            counts -= np.partition(counts, -COUNTED - 1)[-COUNTED - 1]
+        self.grams, self.counts, self.waiting = every[counts > 0], counts[counts > 0], []
+
+
 def size_classes(largest: int) -> np.ndarray:
     """First sizes of classes so wide that similar sets lie in one class or in neighbouring ones."""
     edges = [1]
@@ -77,19 +102,22 @@ def size_classes(largest: int) -> np.ndarray:
     return np.array(edges)
 
 
-def block_keys(grams: np.ndarray, first: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
+def block_keys(grams: np.ndarray, first: np.ndarray, share: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``row, key``: sets of at least ``share`` percent similarity have a key in common.
 
     With sizes a and b such sets differ in at most ``(1-s)/(1+s) (a+b)`` n-grams.
     Every set is dealt out for its size class, and once more for the border of
-    each neighbouring class that holds sets similar to it.
+    each neighbouring class that holds sets similar to it.  It keeps one more
+    part than can differ.  If some of those are empty, its first n-grams in order
+    of hash are keys too.  ``frequent`` holds frequent n-grams, ascending.
     """
     sizes = np.diff(first)
     row = np.repeat(np.arange(len(sizes)), sizes)
+    rare = ~member(grams, frequent)
     edges = size_classes(int(sizes.max(initial=0)))
     own = np.searchsorted(edges, sizes, side="right") - 1
     partner = sizes * 100 // share
-    rows, keys = [], []
+    rows, keys = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
     # Within the class, across its upper border, and across its lower one.
     for deal, border in ((0, own), (1, own), (1, own - 1)):
         top = edges[np.clip(border + 1, 0, len(edges) - 1)] - 1
@@ -98,29 +126,29 @@ def block_keys(grams: np.ndarray, first: np.ndarray, share: int) -> tuple[np.nda
         else:
             largest = top * 100 // share
             used = (sizes > 0) & (border >= 0) & np.where(border == own, partner > top, sizes <= largest)
-        differ = (100 - share) * (top + largest) // (100 + share)
-        parts = differ + 1 + np.ceil(0.012 * differ + 3 * np.sqrt(0.012 * differ)).astype(np.int64)
+        if not used.any():
+            continue
+        parts = (100 - share) * (top + largest) // (100 + share) * 13 // 10 + 2
         start = np.cumsum(np.where(used, parts, 0)) - np.where(used, parts, 0)
-        chosen = used[row]
-        of_row, values = row[chosen], grams[chosen]
-        slot = start[of_row] + (mixed(values + np.uint64(deal + 1)) % parts[of_row].astype(np.uint64)).astype(np.int64)
+        at = np.flatnonzero(used[row])
+        slot = start[row[at]] + (mixed(grams[at] + np.uint64(deal + 1)) % parts[row[at]].astype(np.uint64)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
-        slot, by_slot, owner = slot[order], mixed(values * _STEP)[order], of_row[order]
-        head = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else np.zeros(0, int)
-        if not len(head):
-            continue
-        tag = (border * 2 + deal).astype(np.uint64)
-        owner, part = owner[head], (slot[head] - start[owner[head]]).astype(np.uint64)
-        rows.append(owner)
-        keys.append(mixed(np.add.reduceat(by_slot, head) + mixed(part * np.uint64(256) + tag[owner])))
-        # Parts that agree are one more, at least, than those that n-grams of either set alone can change.
-        empty = parts - np.bincount(owner, minlength=len(sizes))
+        slot, at = slot[order], at[order]
+        head = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
+        owner = row[at[head]]
+        part, tag = (slot[head] - start[owner]).astype(np.uint64), (border * 2 + deal).astype(np.uint64)
+        key = mixed(np.add.reduceat(mixed(grams[at] * _STEP), head) + mixed(part * np.uint64(256) + tag[owner]))
+        held = np.diff(np.append(head, len(slot)))
+        worth = np.minimum(np.add.reduceat(rare[at].astype(np.int64), head), 1000) * 1001 + np.minimum(held, 1000)
+        order = np.lexsort((key, -worth, owner))
+        begin = np.searchsorted(owner, np.arange(len(sizes) + 1))
         most = (100 - share) * (sizes + np.minimum(partner, largest)) // (100 + share)
-        unsure = used & (empty >= parts - most)
-        at = np.flatnonzero(unsure[row] & (np.arange(len(grams)) - first[row] <= (sizes + -share * sizes // 100)[row]))
-        rows.append(row[at])
-        keys.append(mixed(grams[at] + mixed(tag[row[at]] + np.uint64(1 << 32))))
-    return (np.concatenate(rows), np.concatenate(keys)) if rows else (np.zeros(0, int), np.zeros(0, np.uint64))
+        kept = order[np.arange(len(order)) - begin[owner] <= most[owner]]
+        few = used & (np.diff(begin) <= most)
+        leading = np.flatnonzero(few[row] & (np.arange(len(grams)) - first[row] <= (sizes + -share * sizes // 100)[row]))
+        rows += [owner[kept], row[leading]]
+        keys += [key[kept], mixed(grams[leading] + mixed(tag[row[leading]] + np.uint64(1 << 32)))]
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -245,22 +273,32 @@ def group_labels(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> Dat
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def describe(batches):
+        often = FrequentGrams()
         for batch in blocks(batches, "text"):
             grams, first = ngram_sets(batch.column("text"), words)
             sizes = np.diff(first)
+            often.add(grams)
+            none = pa.nulls(len(sizes), pa.int64())
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "text_hash": batch.column("text_hash"),
                     "n_shingles": pa.array(sizes.astype(np.int64)),
                     "vertex": pa.array(set_hashes(grams, first).view(np.int64), mask=sizes == 0),
+                    "gram": none,
+                    "times": none,
                 }
             )
+        often.merge()
+        many = often.counts >= OFTEN
+        none = pa.nulls(int(many.sum()), pa.int64())
+        empty = {"doc_id": none.cast(id_arrow), "text_hash": none, "n_shingles": none, "vertex": none}
+        yield pa.record_batch({**empty, "gram": often.grams[many].view(np.int64), "times": often.counts[many]})
 
     def keys(batches):
         for batch in blocks(batches, "text"):
             grams, first = ngram_sets(batch.column("text"), words)
-            row, key = block_keys(grams, first, share)
+            row, key = block_keys(grams, first, share, frequent)
             vertices = set_hashes(grams, first).view(np.int64)
             yield pa.record_batch({"key": pa.array(key.view(np.int64)), "vertex": pa.array(vertices[row])})
 
@@ -275,18 +313,26 @@ def group_labels(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> Dat
                 members.append(row)
         yield from _links(members, words, share)
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    vertices = stored(texts.mapInArrow(describe, f"doc_id {id_type}, text_hash long, n_shingles long, vertex long"), "ngram-sets")
+    # One reading of the texts gives a row for each document, and the n-grams that its task found frequent.
+    id_type, id_arrow = texts.schema["doc_id"].dataType.simpleString(), to_arrow_type(texts.schema["doc_id"].dataType)
+    described = texts.mapInArrow(describe, f"doc_id {id_type}, text_hash long, n_shingles long, vertex long, gram long, times long")
+    described = stored(described, "ngram-sets")
+    vertices = described.where("gram is null").select("doc_id", "text_hash", "n_shingles", "vertex")
+    most = described.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "gram").limit(FREQUENT)
+    frequent = np.sort(most.select("gram").toArrow().column("gram").to_numpy().view(np.uint64))
+
     shared = texts.select("text").mapInArrow(keys, "key long, vertex long").repartition("key").sortWithinPartitions("key", "vertex")
     labels = stored(component_labels(shared.mapInArrow(_first_of_key, "u long, v long")), "ngram-blocks")
     members = vertices.join(labels.withColumnRenamed("component", "block"), "vertex").groupBy("block", "vertex").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("of")
     )
-    members = stored(members.select("block", "vertex", "of.*"), "ngram-members")
+    members = members.select("block", "vertex", "of.*")
     chunks = members.groupBy(F.col("block").alias("at")).agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"))
     members = members.join(chunks, F.col("block") == F.col("at")).select(
         "block", "vertex", _id_hash().alias("of_id"), F.col("text_hash").alias("of_text"), "chunks", F.pmod(F.xxhash64("vertex"), "chunks").cast("int").alias("chunk")
     )
+    # Read from files, Spark knows its true size and moves no texts while it is small.
+    members = stored(members, "ngram-members")
     tasks = (
         texts.join(members, (_id_hash() == F.col("of_id")) & (F.col("text_hash") == F.col("of_text")))
         .select("block", "vertex", "text", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))

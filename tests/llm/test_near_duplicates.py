@@ -20,11 +20,21 @@ def test_similar_sets_of_every_small_size_share_a_key(share):
                         sets += [np.sort(grams[:a]), np.sort(grams[a - common :])]
     first = np.cumsum([0] + [len(s) for s in sets])
     grams = np.concatenate(sets)
-    row, key = near_duplicates.block_keys(grams, first, share)
-    keys = [set() for _ in sets]
-    for r, k in zip(row.tolist(), key.tolist()):
-        keys[r].add(k)
-    assert len(pairs) > 1000 and all(keys[p] & keys[q] for p, q in pairs)
+    for frequent in (np.zeros(0, np.uint64), np.unique(grams)[::3]):
+        row, key = near_duplicates.block_keys(grams, first, share, frequent)
+        keys = [set() for _ in sets]
+        for r, k in zip(row.tolist(), key.tolist()):
+            keys[r].add(k)
+        assert len(pairs) > 1000 and all(keys[p] & keys[q] for p, q in pairs)
+
+
+def test_frequent_grams_are_found_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COUNTED", 50)
+    rng, often = np.random.default_rng(0), near_duplicates.FrequentGrams()
+    for _ in range(40):
+        often.add(np.concatenate([rng.integers(1000, 1 << 62, 200), np.repeat(np.arange(10), 20)]).astype(np.uint64))
+    often.merge()
+    assert len(often.grams) <= 50 and set(range(10)) <= set(often.grams.tolist())
 
 
 def test_rows_that_repeat_stay_once_and_others_keep_their_columns(spark):
