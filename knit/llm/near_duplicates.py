@@ -331,10 +331,9 @@ def group_labels(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> Dat
     members = members.join(chunks, F.col("block") == F.col("at")).select(
         "block", "vertex", _id_hash().alias("of_id"), F.col("text_hash").alias("of_text"), "chunks", F.pmod(F.xxhash64("vertex"), "chunks").cast("int").alias("chunk")
     )
-    # Read from files, Spark knows its true size and moves no texts while it is small.
     members = stored(members, "ngram-members")
     tasks = (
-        texts.join(members, (_id_hash() == F.col("of_id")) & (F.col("text_hash") == F.col("of_text")))
+        texts.join(members.hint("shuffle_hash"), (_id_hash() == F.col("of_id")) & (F.col("text_hash") == F.col("of_text")))
         .select("block", "vertex", "text", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
         .select("block", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "vertex", "text")
     )
