@@ -12,8 +12,9 @@ verified by exact containment.  Only built-in expressions are used.
 
 Words are runs of letters and digits, lower-cased; in scripts written without
 spaces each letter is a word.  An item with fewer words than a shingle is one run of
-all its words, and a document that holds this run holds the item.  Null texts and
-texts without words match nothing.
+all its words, and a document that holds this run holds the item.  A single word
+says little by itself: it counts only where it fills a whole line or sentence.  Null
+texts and texts without words match nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from knit.sources.tables import read_table
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?\u2026\u3002\uFF01\uFF1F\r\n]+"
 _SCRIPTS = "Han Hiragana Katakana Bopomofo Thai Lao Khmer Myanmar Yi Javanese Balinese".split()
 # All of these lie above U+0E00; other letters fail this quick test, and their script is not looked up.
 _UNSPACED = r"[\u0E00-\x{10FFFF}&&[" + "".join(rf"\p{{Is{script}}}" for script in _SCRIPTS) + "]]"
@@ -44,10 +46,16 @@ def _runs(hashes: Column, n: int) -> Column:
     return F.when(F.size(hashes) >= n, runs).otherwise(F.array().cast("array<bigint>"))
 
 
+def _words_alone(text: Column) -> Column:
+    """Hashes of the words that are a line or sentence by themselves."""
+    sentences = F.transform(F.split(text, _SENTENCE_END), word_hashes)
+    return F.transform(F.filter(sentences, lambda words: F.size(words) == 1), lambda words: F.xxhash64(F.get(words, F.lit(0))))
+
+
 def shingles(text: Column, sizes: Iterable[int] = (SHINGLE_WORDS,)) -> Column:
-    """Hashes of all runs of words of the text that have one of the ``sizes``."""
+    """Hashes of all runs of words of the text that have one of the ``sizes``; single words only where they stand alone."""
     # The words' hashes are bound to a name by a one-element array, so they are computed once.
-    return F.get(F.transform(F.array(word_hashes(text)), lambda h: F.concat(*[_runs(h, n) for n in sizes])), 0)
+    return F.get(F.transform(F.array(word_hashes(text)), lambda h: F.concat(*[_runs(h, n) if n > 1 else _words_alone(text) for n in sizes])), 0)
 
 
 def text_key(text: Column) -> Column:

@@ -55,8 +55,9 @@ MEANINGS = {
 }
 _MEANING = {word: i for i, words in enumerate(MEANINGS.values()) for word in words.split()}
 _PROSE = _MEANING["p"]
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
-_HIDDEN_TAG = re.compile(r"<(/?)(template|select|button|svg|object)(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I)
+# A quote opens a value only after an equals sign; elsewhere it is a character like others.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|=|[^>=]++)*+)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
+_HIDDEN_TAG = re.compile(r"<(/?)(template|select|button|svg|object)(?=[\s/>])((?:=\s*+(?:\"[^\"]*\"|'[^']*')|=|[^>=]++)*+)>", re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WHITE = re.compile(r"\s+")
 

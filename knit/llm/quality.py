@@ -217,7 +217,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, targets=TARGETS) -> Data
     for row in alike:
         same = [F.col(t).eqNullSafe(F.lit(row[t]).cast("double")) for t in targets]
         share = F.when(reduce(Column.__and__, same), min(1.0, max(MAX_LABELLED / n_labelled, MIN_ALIKE / row["count"]))).otherwise(share)
-    labelled = one.withColumn("share", share).where(within(F.col("share"))).select("doc_id", *targets, (1 / F.col("share")).alias("weight"))
+    labelled = one.withColumn("share", share).where(within(F.col("share"))).select("doc_id", *targets, F.try_divide(F.lit(1.0), "share").alias("weight"))
     others = docs.select("doc_id").where(within(min(1.0, MAX_UNLABELLED / max(n_docs - n_labelled, 1)))).distinct().join(one, "doc_id", "left_anti")
     chosen = labelled.unionByName(others.withColumns({t: F.lit(None).cast("double") for t in targets} | {"weight": F.lit(1.0)}))
     rows = docs.where("text is not null").select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
