@@ -8,6 +8,7 @@ that scoring can be rerun without training.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,8 @@ from knit.plans.graph_reports import reciprocated_arcs
 from knit.session import scratch_path
 from knit.sources.tables import follow_arcs, read_table
 
+log = logging.getLogger(__name__)
+
 # Reference time for account age, and the start of the held-out review period.
 AGE_REFERENCE = "2027-01-01 00:00:00"
 HOLDOUT_FROM = "2026-01-01 00:00:00"
@@ -185,11 +188,12 @@ def load_bot_model(path: str) -> PipelineModel:
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the detector on reviewed labels, save it under the checkpoint
-    folder, and score every account: ``account_id, score``."""
+    folder, and score every account: ``account_id, score``.  Logs the quality on held-out reviews."""
     follows = read_table(spark, data_dir, "follows")
     accounts = read_table(spark, data_dir, "accounts")
     inputs = model_inputs(graph_features(follows, accounts), accounts)
     fitted = train_bot_model(inputs, read_table(spark, data_dir, "account_labels"), scratch_path(spark, "bot-model"))
+    log.info("area under the ROC curve on held-out reviews: %s", fitted.heldout_auc)
     return score_accounts(load_bot_model(fitted.path), inputs)
 
 

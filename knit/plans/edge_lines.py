@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from knit.operators import clustering as C
 from knit.operators import graph as G
 from knit.operators import triangles as T
+from knit.session import scratch_path
 from knit.sources import edge_text
 from knit.sources import sinks
 from knit.plans.follow_graph import graph_ctes, local_clustering_sql
@@ -29,8 +30,11 @@ def comment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed arcs of the well-formed lines: ``file_name, line_no, src, dst``."""
-    return edge_text.edge_lines_ingest(edge_lines(spark, data_dir))
+    """Typed arcs of the well-formed lines, as written to a new table beside the
+    quarantine of malformed ones: ``file_name, line_no, src, dst``."""
+    path = scratch_path(spark, "edge-lines")
+    write_ingest(edge_lines(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/arcs")
 
 
 def malformed_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +67,13 @@ def edge_lines_local_clustering(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def local_coefficient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job's per-vertex text lines ``(vertex,lcc)``: ``line``."""
-    return sinks.local_coefficient_lines(edge_lines_local_clustering(spark, data_dir))
+    """The job's per-vertex text lines ``(vertex,lcc)``, written and read back: ``line``."""
+    return write_local_coefficients(spark, data_dir)
 
 
 def global_summary_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job's one summary line: ``line``."""
-    fonl = G.ordered_neighbor_lists(_parsed_arcs(spark, data_dir))
-    return sinks.global_summary_line(C.global_clustering(C.vertex_count(fonl), T.total_triangles(fonl)))
+    """The job's one summary line, written and read back: ``line``."""
+    return write_global_summary(spark, data_dir)
 
 
 def per_file_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +134,7 @@ def write_local_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-vertex lines of the text job over ``edge_lines`` as text
     part files in a new folder under the checkpoint folder, and read them back:
     ``line``."""
-    from knit.session import scratch_path
-
-    path = scratch_path(spark, "local-coefficients")
+    path = f"{scratch_path(spark, 'local-coefficients')}/local"
     sinks.write_local_coefficients(edge_lines_local_clustering(spark, data_dir), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
@@ -141,9 +142,7 @@ def write_local_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary line of the text job over ``edge_lines`` in a new
     folder under the checkpoint folder, and read it back: ``line``."""
-    from knit.session import scratch_path
-
-    path = scratch_path(spark, "global-summary")
+    path = f"{scratch_path(spark, 'global-summary')}/global"
     fonl = G.ordered_neighbor_lists(_parsed_arcs(spark, data_dir))
     sinks.write_global_summary(C.global_clustering(C.vertex_count(fonl), T.total_triangles(fonl)), path)
     return spark.read.text(path).select(F.col("value").alias("line"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knit.operators import graph as G
-from knit.sources import sinks
+from knit.session import scratch_path
+from knit.sources import sinks, versioned
+from knit.sources.edge_text import comment_filter, edge_list_scan
 from knit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The two follow actions of the change feed, after trimming and case folding.
 FOLLOW_ACTIONS = ("follow", "unfollow")
 
@@ -29,8 +35,11 @@ def dedup_follows(follows: DataFrame) -> DataFrame:
 
 
 def follows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean follow edges with their first and last follow times."""
-    return dedup_follows(read_table(spark, data_dir, "follows"))
+    """Clean follow edges with their first and last follow times, as written to a new
+    table beside the dropped rows, whose number is logged."""
+    path = scratch_path(spark, "clean-follows")
+    log.info("%d follows rows lack an id and were dropped", write_follows_dedup(read_table(spark, data_dir, "follows"), path))
+    return spark.read.parquet(f"{path}/clean")
 
 
 def write_follows_dedup(follows: DataFrame, out: str) -> int:
@@ -81,9 +90,10 @@ def referential_summary(problems: DataFrame) -> DataFrame:
 
 
 def follows_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow rows whose endpoints are missing or unknown accounts, by problem."""
-    problems = follow_problems(read_table(spark, data_dir, "follows"), read_table(spark, data_dir, "accounts"))
-    return referential_summary(problems)
+    """Follow rows whose endpoints are missing or unknown accounts, by problem; the rows go to a quarantine table."""
+    path = scratch_path(spark, "follow-quarantine")
+    write_follow_quarantine(read_table(spark, data_dir, "follows"), read_table(spark, data_dir, "accounts"), path)
+    return referential_summary(spark.read.parquet(path))
 
 
 def write_follow_quarantine(follows: DataFrame, accounts: DataFrame, path: str) -> None:
@@ -150,9 +160,38 @@ def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     return latest_pair_events(combined)
 
 
+PAIR_STATE = "follower_id long, followee_id long, event_time timestamp, change_id long, is_follow boolean"
+
+
+def stored_pairs(spark: SparkSession, table: str) -> DataFrame:
+    """The deciding event of every pair of a stored follow table."""
+    return versioned.read_latest(spark, table, ["follower_id", "followee_id"], PAIR_STATE)
+
+
+def update_stored_follows(changes: DataFrame, table: str) -> int:
+    """Merge feed events into the stored follow table at ``table``; returns how many pairs they changed.
+
+    Only pairs whose deciding event is new are written, so applying the same
+    events again changes nothing.
+    """
+    spark = changes.sparkSession
+    before = stored_pairs(spark, table)
+    known = before.select(*(F.col(c).alias(f"old_{c}") for c in ("follower_id", "followee_id", "change_id")))
+    same = [F.col(c) == F.col(f"old_{c}") for c in ("follower_id", "followee_id", "change_id")]
+    staged = scratch_path(spark, "changed-pairs")
+    merge_changes(before, changes).join(known, same, "left_anti").write.parquet(staged)
+    changed = spark.read.schema(PAIR_STATE).parquet(staged)
+    n = changed.count()
+    if n:
+        versioned.publish_version(spark, table, changed)
+    return n
+
+
 def current_follows_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current follow table from the change feed: ``follower_id, followee_id, since``."""
-    return current_follows(read_table(spark, data_dir, "follow_changes"))
+    """The current follow table after merging the change feed into a stored one: ``follower_id, followee_id, since``."""
+    table = scratch_path(spark, "current-follows")
+    log.info("%d pairs changed", update_stored_follows(read_table(spark, data_dir, "follow_changes"), table))
+    return current_follows_from(stored_pairs(spark, table))
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:
@@ -198,9 +237,10 @@ def export_edge_lines(arcs: DataFrame) -> DataFrame:
 
 
 def edge_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean undirected follow graph as edge-list lines: ``line``."""
-    follows = read_table(spark, data_dir, "follows")
-    return export_edge_lines(G.arcs_from(follows, "follower_id", "followee_id"))
+    """The clean undirected follow graph as edge-list text files, read back without their headers: ``line``."""
+    path = scratch_path(spark, "edge-list")
+    write_edge_list(G.arcs_from(read_table(spark, data_dir, "follows"), "follower_id", "followee_id"), path)
+    return comment_filter(edge_list_scan(spark, path)).select("line")
 
 
 # Header line of exported edge-list files.

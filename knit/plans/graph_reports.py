@@ -368,7 +368,7 @@ def cohesion(membership: DataFrame, arcs: DataFrame) -> DataFrame:
         )
     )
     kd = k_in.groupBy("src").agg(F.count(F.lit(1)).cast("long").alias("k"))
-    wedges = kd.groupBy(F.col("src.group_id").alias("group_id")).agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).cast("long").alias("wedges"))
+    wedges = kd.groupBy(F.col("src.group_id").alias("group_id")).agg(F.sum(F.shiftright(F.col("k") * (F.col("k") - 1), 1)).alias("wedges"))
     e_count = inner.groupBy("group_id").agg(F.count(F.lit(1)).alias("edges"))
     tri = T.close_triangles(simple_fonl(arcs))
     ma = m.select("group_id", F.col("account_id").alias("a"))

@@ -18,6 +18,8 @@ pairs and scored on all of them; the held-out 20 % measure it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -31,6 +33,8 @@ from knit.operators import graph as G
 from knit.plans.graph_reports import timed_edges
 from knit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Ties formed before this time make up the past graph.
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
 PAIR_FEATURES = ["common", "jaccard", "adamic_adar", "log_degree_product"]
@@ -133,6 +137,7 @@ def link_prediction_of(follows: DataFrame, cutoff: str = DEFAULT_CUTOFF, seed: i
 
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs scored by how likely they are to tie next:
-    ``u, v, label, split, score``."""
-    scored, _ = link_prediction_of(read_table(spark, data_dir, "follows"))
+    ``u, v, label, split, score``.  Logs the quality on held-out pairs."""
+    scored, auc = link_prediction_of(read_table(spark, data_dir, "follows"))
+    log.info("area under the ROC curve on held-out pairs: %s", auc)
     return scored

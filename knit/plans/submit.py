@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from knit.plans.clustering_job import run_clustering_job
-from knit.sources.edge_text import ON_MALFORMED
+from knit.sources.edge_text import ON_MALFORMED, edge_list_scan
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,8 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("clustering").getOrCreate()
-    # A carriage return separates fields; only a line feed ends a line.
-    lines = spark.read.option("lineSep", "\n").text(args.input).withColumnRenamed("value", "line")
+    lines = edge_list_scan(spark, args.input).select("line")
     run_clustering_job(spark, lines, args.output, args.on_malformed, not args.as_given, args.drop_self_loops)
     print(spark.read.text(f"{args.output.rstrip('/')}/global").first()["value"])
 

@@ -22,7 +22,8 @@ def edge_list_scan(spark: SparkSession, path: str) -> DataFrame:
     text files are split across tasks, so a 1-based line number would need a
     whole-file pass; tables that carry ``line_no`` are read as tables.
     """
-    return spark.read.text(path).select(
+    # A carriage return separates fields; only a line feed ends a line.
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
