@@ -2,20 +2,22 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a chosen
 band: words that are neither everywhere nor almost nowhere.  A document is its
-sorted set of distinct lexicon terms, and what is hashed are its terms in
-several random subsets of the lexicon.
+sorted set of distinct lexicon terms.
 
-Each draw is a chain of nested subsets, every one half of the one before, and
-the smallest subset that still holds a term of the document is hashed.  So long
-and short documents both keep a term or two in each draw, and the share of equal
-hashes follows the share of terms that two documents have in common.
+Each draw splits the lexicon at random into subsets of a half, a quarter, an
+eighth of its terms and so on, and for every subset the hash of all the
+document's terms in it is kept.  Long documents still agree after an edit in the
+small subsets, short ones in the large ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knit.llm.textbytes import blocks, member, mixed, word_hashes
@@ -23,8 +25,10 @@ from knit.llm.textbytes import blocks, member, mixed, word_hashes
 #: Share of documents that a lexicon term appears in: from, to.  The lower end
 #: bounds the lexicon: no more terms than a document has on average, divided by it.
 BAND = (0.001, 0.2)
-#: Random lexicon subsets, 16 bits of hash for each.
-DRAWS = 64
+#: Random splits of the lexicon, and subsets in each: the last takes what the halves before it leave.
+DRAWS, SUBSETS = 32, 10
+#: Hex digits of a fingerprint: two for each subset, ``00`` if it holds no term of the text.
+WIDTH = 2 * DRAWS * SUBSETS
 
 _DRAW_CODES = np.random.default_rng(5).integers(0, 1 << 63, DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -48,11 +52,14 @@ def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
     """Ascending hashes of the terms in the band, from the document frequencies in all of ``text``.
 
-    A term in the band reaches the band's lower end in at least one partition.
-    A first pass collects those candidates, a second counts them exactly.
+    A first pass adds up the terms that reach half the band's lower end in a
+    partition.  What the other partitions leave out is under that half, so each
+    term of the band is found, and all that are found have half its frequency
+    at least: their number is bounded.  A second pass counts them exactly.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     low, high = band
+    total = texts.count()
 
     def candidates(batches):
         found, rows = [], 0
@@ -63,10 +70,18 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray
                 found = [_merged(found)]
         if found:
             terms, times = _merged(found)
-            yield pa.record_batch({"term": pa.array(terms[times >= low * rows].view(np.int64))})
+            above = times - low * rows / 2
+            yield pa.record_batch({"term": pa.array(terms[above >= 0].view(np.int64)), "above": pa.array(above[above >= 0])})
 
-    possible = texts.mapInArrow(candidates, "term long").distinct().toPandas()["term"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(np.sort(possible.view(np.uint64)))
+    possible = (
+        texts.mapInArrow(candidates, "term long, above double")
+        .groupBy("term")
+        .agg(F.sum("above").alias("above"))
+        .where(F.col("above") > low * total / 2 - 0.5)  # half a document for rounding
+        .select("term")
+        .toPandas()
+    )
+    shared = spark.sparkContext.broadcast(np.sort(possible["term"].to_numpy(np.int64).view(np.uint64)))
 
     def frequencies(batches):
         times = np.zeros(len(shared.value), np.int64)
@@ -77,7 +92,6 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray
         seen = times > 0
         yield pa.record_batch({"term": pa.array(shared.value[seen].view(np.int64)), "times": pa.array(times[seen])})
 
-    total = texts.count()
     kept = (
         texts.mapInArrow(frequencies, "term long, times long")
         .groupBy("term")
@@ -90,7 +104,7 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray
 
 
 def fingerprints(column: pa.Array, lexicon: np.ndarray) -> pa.Array:
-    """A hex string for each text: four digits for each draw.
+    """A hex string of ``WIDTH`` digits for each text.
 
     A text without lexicon terms is hashed by all its words; texts without words
     share one fingerprint.
@@ -100,41 +114,45 @@ def fingerprints(column: pa.Array, lexicon: np.ndarray) -> pa.Array:
     without = np.bincount(row[chosen], minlength=len(column)) == 0
     chosen |= without[row]
     row, terms = row[chosen], terms[chosen]
-    out = np.zeros((len(column), DRAWS), ">u2")
-    if len(row):
-        first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-        sizes = np.diff(np.append(first, len(row)))
-        content = terms * np.uint64(0xD6E8FEB86659FD93)
-        for k, code in enumerate(_DRAW_CODES):
-            # Subset m of the draw holds the terms whose value is below 2^-m.
-            value = mixed(terms ^ code)
-            least = np.minimum.reduceat(value, first)
-            depth = np.frexp(least.astype(np.float64))[1]
-            inside = np.frexp(value.astype(np.float64))[1] == np.repeat(depth, sizes)
-            out[row[first], k] = mixed(np.add.reduceat(np.where(inside, content, np.uint64(0)), first)) >> np.uint64(48)
+    out = np.zeros((len(column), DRAWS, SUBSETS), np.uint8)
+    content = terms * np.uint64(0xD6E8FEB86659FD93)
+    for k, code in enumerate(_DRAW_CODES):
+        # The number of leading zero bits of a random value: 0 for half of the terms, 1 for a quarter, ...
+        zeros = 64 - np.frexp(mixed(terms ^ code).astype(np.float64))[1]
+        sums = np.zeros(len(column) * SUBSETS, np.uint64)
+        np.add.at(sums, row * SUBSETS + np.clip(zeros, 0, SUBSETS - 1), content)
+        out[:, k] = np.where(sums > 0, mixed(sums) % np.uint64(255) + np.uint64(1), np.uint64(0)).reshape(-1, SUBSETS)
     digits = out.tobytes().hex()
-    width = DRAWS * 4
-    return pa.array([digits[i * width : (i + 1) * width] for i in range(len(column))], pa.string())
+    return pa.array([digits[i * WIDTH : (i + 1) * WIDTH] for i in range(len(column))], pa.string())
 
 
-def with_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, str]) -> DataFrame:
-    """Adds a fingerprint column for each text column of ``columns`` (text to fingerprint), and drops the texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    kept = [c for c in docs.columns if c not in columns]
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Share of draws in which both texts have the same terms of some subset, from 0 to 1.
 
-    def add(batches):
-        longest = next(iter(columns))
-        for batch in blocks(batches, longest):
-            arrays = [batch.column(c) for c in kept] + [fingerprints(batch.column(c), shared.value) for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, [*kept, *columns.values()])
+    Two texts without words are alike (1); null if a fingerprint is null.
+    """
+    known = pc.and_(a.is_valid(), b.is_valid())
+    x, y = (np.frombuffer(bytes.fromhex("".join(c.filter(known).to_pylist())), np.uint8).reshape(-1, DRAWS, SUBSETS) for c in (a, b))
+    agreed = ((x == y) & (x > 0)).any(axis=2).mean(axis=1)
+    wordless = ~(x.any(axis=(1, 2)) | y.any(axis=(1, 2)))
+    known = known.to_numpy(zero_copy_only=False)
+    out = np.zeros(len(a))
+    out[known] = np.where(wordless, 1.0, agreed)
+    return pa.array(out, mask=~known)
 
-    schema = docs.select(*kept).schema
-    for name in columns.values():
-        schema = schema.add(name, "string")
-    return docs.select(*kept, *columns).mapInArrow(add, schema)
+
+def fingerprinted(batches: Iterator[pa.RecordBatch], lexicon: np.ndarray, columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Batches with a fingerprint for each text column of ``columns`` (text to fingerprint) in place of the texts."""
+    for batch in blocks(batches, next(iter(columns))):
+        kept = [c for c in batch.schema.names if c not in columns]
+        arrays = [batch.column(c) for c in kept] + [fingerprints(batch.column(c), lexicon) for c in columns]
+        yield pa.RecordBatch.from_arrays(arrays, [*kept, *columns.values()])
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of draws in which two fingerprints agree, from 0 to 1; null if one is null."""
-    draw = lambda fp, k: F.substring(fp, 4 * k + 1, 4)
-    return sum(((draw(a, k) == draw(b, k)).cast("int") for k in range(DRAWS)), F.lit(0)) / float(DRAWS)
+def with_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, str]) -> DataFrame:
+    """``docs`` with a fingerprint for each text column of ``columns`` (text to fingerprint) in place of the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    schema = docs.drop(*columns).schema
+    for name in columns.values():
+        schema = schema.add(name, "string")
+    return docs.mapInArrow(lambda batches: fingerprinted(batches, shared.value, columns), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -139,10 +140,41 @@ def test_fingerprints_follow_content():
     rng = random.Random(2)
     a, b = prose(rng, 200), prose(rng, 200)
     half = " ".join(a.split()[:100] + b.split()[:100])
-    prints = fingerprint.fingerprints(pa.array([a, a, half, b, None, ""]), lexicon=fingerprint.distinct_terms(pa.array([a, b]))[1][:0]).to_pylist()
-    alike = lambda x, y: sum(x[i : i + 4] == y[i : i + 4] for i in range(0, len(x), 4)) / fingerprint.DRAWS
-    assert prints[0] == prints[1] and prints[4] == prints[5]
-    assert alike(prints[0], prints[2]) > 0.1 > alike(prints[0], prints[3])
+    texts = pa.array([a, " ".join(reversed(a.split())), half, b, None, ""])
+    prints = fingerprint.fingerprints(texts, lexicon=fingerprint.distinct_terms(pa.array([a, b]))[1][:0])
+    alike = lambda x, y: fingerprint.likeness(prints.slice(x, 1), prints.slice(y, 1))[0].as_py()
+    assert prints[0] == prints[1] and prints[4] == prints[5] and alike(0, 1) == alike(4, 5) == 1
+    assert alike(0, 2) > 0.1 > alike(0, 3)
+    assert fingerprint.likeness(pa.array([None], pa.string()), prints.slice(0, 1)).to_pylist() == [None]
+
+
+def test_fingerprints_hash_the_terms_of_each_subset():
+    rng = random.Random(4)
+    words = prose(rng, 60).split()
+    one_word = fingerprint.fingerprints(pa.array(words), np.zeros(0, np.uint64)).to_pylist()
+    # A word falls in one subset of each draw.  A text's subset is empty if it is for all its words, and
+    # has the hash of a word that is alone in it.
+    places = range(0, fingerprint.WIDTH, 2)
+    text = fingerprint.fingerprints(pa.array([" ".join(words + words[:9])]), np.zeros(0, np.uint64))[0].as_py()
+    assert all(sum(p[i : i + 2] != "00" for i in places) == fingerprint.DRAWS for p in one_word)
+    for i in places:
+        inside = {w: p[i : i + 2] for w, p in zip(words, one_word) if p[i : i + 2] != "00"}
+        assert (text[i : i + 2] == "00") == (not inside)
+        assert len(inside) != 1 or text[i : i + 2] in inside.values()
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_lexicon_holds_the_terms_of_the_band(spark, partitions):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(w for i, w in enumerate(words) if rng.random() < i / 60) for _ in range(300)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(partitions)
+    times = [sum(w in t.split() for t in texts) for w in words]
+    expected = fingerprint.distinct_terms(pa.array([w for w, n in zip(words, times) if 0.1 * 302 <= n <= 0.5 * 302]))[1]
+    lexicon = fingerprint.fit_lexicon(docs, (0.1, 0.5))
+    assert lexicon.tolist() == sorted(expected.tolist())
+    found = fingerprint.with_fingerprints(docs.withColumn("id", F.lit(1)), lexicon, {"text": "print"})
+    assert found.columns == ["id", "print"] and found.count() == 302
 
 
 def test_language_and_quality_on_held_out_documents(spark, data_root):
