@@ -1,8 +1,8 @@
 """The main text of web pages, chosen by gradient-boosted trees over DOM nodes.
 
 Each block element is described by its own tag and attribute tokens, its depth,
-the density of text and links in its subtree, and how it compares with its
-siblings.  Trees score how likely it is part of the article.  The choice is made
+the density of text, links and label words (as of adverts or comments) in its
+subtree, and how it compares with its siblings.  Trees score how likely it is part of the article.  The choice is made
 for the whole page at once: a kept node needs a kept parent, and among all
 choices of that kind the most likely one is taken.
 
@@ -54,12 +54,20 @@ MEANINGS = {
     "share": "share sharing social follow tags meta byline",
 }
 _MEANING = {word: i for i, words in enumerate(MEANINGS.values()) for word in words.split()}
-_PROSE = _MEANING["p"]
+#: Words that say what a block is when they make up much of its text.
+LABELS = {
+    "advert": "advertisement advertisements advert sponsored sponsor promoted promotion ad ads",
+    "share": "share tweet facebook twitter linkedin whatsapp pinterest reddit telegram email print copy link",
+    "comment": "reply replies comment comments responses says said wrote ago likes report",
+    "notice": "cookies cookie consent accept subscribe newsletter privacy sign",
+}
+_LABEL = {word: i for i, words in enumerate(LABELS.values()) for word in words.split()}
 # A quote opens a value only after an equals sign; elsewhere it is a character like others.
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|=|[^>=]++)*+)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
 _HIDDEN_TAG = re.compile(r"<(/?)(template|select|button|svg|object)(?=[\s/>])((?:=\s*+(?:\"[^\"]*\"|'[^']*')|=|[^>=]++)*+)>", re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WHITE = re.compile(r"\s+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
@@ -164,24 +172,37 @@ def parse(html: str) -> list[Node]:
 
 def node_features(nodes: list[Node]) -> np.ndarray:
     """A row for each node: marks of itself and its ancestors, depth, sizes and densities of its subtree, and its siblings."""
-    n, kinds = len(nodes), len(MEANINGS)
-    x = np.zeros((n, 2 * kinds + 9))
+    n, kinds, labels = len(nodes), len(MEANINGS), len(LABELS)
+    x = np.zeros((n, 2 * kinds + 2 * labels + 10))
+    # Words of the subtree: of each label, and all.
+    said = np.zeros((n, labels + 1))
     chars, linked, below, parent = np.zeros(n), np.zeros(n), np.ones(n), np.array([v.parent for v in nodes])
     for i, node in enumerate(nodes):
         x[i, [*node.marks]] = 1
         if i:
             x[i, kinds : 2 * kinds] = np.maximum(x[node.parent, kinds : 2 * kinds], x[node.parent, :kinds])
         chars[i], linked[i] = sum(len(t) for _, t in node.pieces), node.linked
+        for _, piece in node.pieces:
+            words = _LETTERS.findall(piece.lower())
+            said[i, labels] += len(words)
+            for word in _LABEL.keys() & words:
+                said[i, _LABEL[word]] += words.count(word)
     for i in range(n - 1, 0, -1):
-        for total in (chars, linked, below):
+        for total in (chars, linked, below, said):
             total[parent[i]] += total[i]
+    share = said[:, :labels] / np.maximum(said[:, labels:], 1)
+    around = np.zeros((n, labels))
+    for i in range(1, n):
+        if parent[i]:
+            around[i] = np.maximum(around[parent[i]], share[parent[i]])
     up = np.maximum(parent, 0)
     siblings = np.bincount(up[1:], minlength=n)[up]
     first = np.full(n, n)
     np.minimum.at(first, up[1:], np.arange(1, n))
     depth = np.array([v.depth for v in nodes])
-    x[:, 2 * kinds :] = np.stack(
-        [depth, np.log1p(chars), linked / np.maximum(chars, 1), np.log1p(chars / below), np.log1p(below), chars / np.maximum(chars[up], 1),
+    x[:, 2 * kinds : 2 * kinds + 2 * labels] = np.hstack([share, around])
+    x[:, 2 * kinds + 2 * labels :] = np.stack(
+        [np.log1p(said[:, labels]), depth, np.log1p(chars), linked / np.maximum(chars, 1), np.log1p(chars / below), np.log1p(below), chars / np.maximum(chars[up], 1),
          np.log1p(siblings), (np.arange(n) - first[up]) / np.maximum(below[up], 1), chars / np.maximum(chars[0], 1)], axis=1,
     )
     return x
@@ -205,10 +226,11 @@ class BoostedTrees:
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, depth: int = 3, rate: float = 0.3) -> BoostedTrees:
-    """Gradient boosting for log loss; splits are looked for at up to 15 quantiles of each feature."""
+    """Gradient boosting for log loss; splits are looked for at quantiles of each feature and of its distinct values."""
     model, margin = BoostedTrees(depth), np.zeros(len(y))
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 17)[1:-1])) for column in x.T]
-    width = 17
+    inner = np.linspace(0, 1, 17)[1:-1]
+    cuts = [np.unique([*np.quantile(column, inner), *np.quantile(np.unique(column), inner)]) for column in x.T]
+    width = 32
     bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1) + np.arange(x.shape[1]) * width
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-margin))
@@ -234,7 +256,10 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, depth: int = 3, ra
 
 def template_page(rng: random.Random) -> tuple[str, set[int]]:
     """A made-up page and the numbers of its nodes (as ``parse`` gives them) that belong to the article."""
-    words = lambda a, b: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(rng.randint(a, b)))
+    # Made-up words; now and then prose also has a word that could be a label.
+    word = lambda: rng.choice([*_LABEL]) if rng.random() < 0.02 else "".join(rng.choices("aeioulnrst", k=rng.randint(2, 9)))
+    words = lambda a, b: " ".join(word() for _ in range(rng.randint(a, b)))
+    label = lambda kind, a, b: " ".join(rng.choices(LABELS[kind].split(), k=rng.randint(a, b)))
     links = lambda: "".join(f'<li><a href="#">{words(1, 3)}</a></li>' for _ in range(rng.randint(2, 8)))
     parts, wanted, made = [], {0}, 1
 
@@ -247,12 +272,25 @@ def template_page(rng: random.Random) -> tuple[str, set[int]]:
         made += new
 
     def aside(kind):
-        word = rng.choice(MEANINGS[kind].split())
+        name = rng.choice(MEANINGS[kind].split())
         tag = {"menu": "nav", "head": "header", "foot": "footer", "side": "aside", "form": "form"}.get(kind, "div")
-        open_tag = f"<{tag}>" if tag != "div" and rng.random() < 0.5 else f'<div {rng.choice(("class", "id"))}="{word}">'
+        open_tag = f"<{tag}>" if tag != "div" and rng.random() < 0.5 else f'<div {rng.choice(("class", "id"))}="{name}">'
         body = f"<ul>{links()}</ul>" if kind in ("menu", "share") or rng.random() < 0.3 else rng.choice((words(3, 40), f"<p>{words(5, 60)}</p>" * rng.randint(1, 3)))
         add(f"{open_tag}{body}</{'div' if open_tag.startswith('<div') else tag}>", False)
 
+    def plain_label():
+        text = rng.choice((label("advert", 1, 2), f"{label('advert', 1, 1)} {words(1, 1)}", label("share", 3, 7), f"share {words(1, 2)} {label('share', 2, 5)}"))
+        tag = rng.choice(("p", "p", "div"))
+        add(f"<{tag}>{text}</{tag}>", False)
+
+    def reader_comments():
+        # Comments whose container has any name, or none.
+        tag, outer, inner = rng.choice((("section", "ol", "li"), ("section", "ul", "li"), ("div", "div", "div"), ("div", "section", "div")))
+        name = rng.choice(("", f' id="{word()}"', f' class="{word()}"', ' id="comments"'))
+        one = lambda: f"<{inner}>" + rng.choice(("<p>{0} {1}</p><p>{2}</p>", "<p>{2}</p><p>{1}</p>", "{0} {1}<p>{2}</p>", "{0} {1}: {2}")).format(words(1, 2), label("comment", 1, 3), words(2, 40)) + f"</{inner}>"
+        title = rng.choice(("", f"<h2>{label('comment', 1, 1)}</h2>", f"<h3>{rng.randint(2, 90)} {label('comment', 1, 1)}</h3>"))
+        add(f"<{tag}{name}>{title}<{outer}>{''.join(one() for _ in range(rng.randint(1, 8)))}</{outer}></{tag}>", False)
+
     parts.append("<html>")
     add("<body>", True)
     kinds = ["menu", "head", "foot", "side", "advert", "notice", "form", "comment", "share"]
@@ -267,7 +305,13 @@ def template_page(rng: random.Random) -> tuple[str, set[int]]:
         add(rng.choice((f"<p>{words(1, 90)}</p>", f"<p>{words(1, 15)}</p>", f"<p><b>{words(1, 15)}<br>", f"<p><b>{words(10, 120)}<br>", f"<h2>{words(1, 6)}</h2>", f"<ul><li>{words(2, 20)}</li></ul>", f"<blockquote>{words(4, 30)}</blockquote>")), True)
         if rng.random() < 0.12:
             aside(rng.choice(("advert", "share", "side", "form", "notice")))
+        if rng.random() < 0.08:
+            plain_label()
+    if rng.random() < 0.15:
+        reader_comments()
     parts.append("</article></main></div>" if not wrapped else "</article></main>")
+    if rng.random() < 0.3:
+        reader_comments()
     for kind in rng.sample(kinds, rng.randint(1, 4)):
         aside(kind)
     return "".join(parts), wanted
@@ -278,20 +322,28 @@ def fit_page_model(pages: int = 500, seed: int = 11) -> BoostedTrees:
     for _ in range(pages):
         html, wanted = template_page(rng)
         nodes = parse(html)
-        x.append(node_features(nodes))
-        y.append(np.isin(np.arange(len(nodes)), [*wanted]))
+        kept = np.isin(np.arange(len(nodes)), [*wanted])
+        # What is learned is whether a node is kept if its parent is.
+        asked = kept[[node.parent for node in nodes]]
+        asked[0] = False
+        x.append(node_features(nodes)[asked])
+        y.append(kept[asked])
     return fit_trees(np.concatenate(x), np.concatenate(y).astype(float))
 
 
 def choose(parent: np.ndarray, margin: np.ndarray) -> np.ndarray:
-    """The most likely set of kept nodes in which each but the root has a kept parent."""
-    gain = margin.copy()
-    for i in range(len(parent) - 1, 0, -1):
-        gain[parent[i]] += max(gain[i], 0.0)
-    kept = gain > 0
+    """The most likely set of kept nodes in which each but the root has a kept parent.
+
+    ``margin`` holds the log odds that a node is kept if its parent is.
+    """
+    best, dropped = (-np.logaddexp(0, -margin)).tolist(), (-np.logaddexp(0, margin)).tolist()
+    above = parent.tolist()
+    for i in range(len(best) - 1, 0, -1):
+        best[above[i]] += max(best[i], dropped[i])
+    kept = np.array(best) > np.array(dropped)
     kept[0] = True
-    for i in range(1, len(parent)):
-        kept[i] &= kept[parent[i]]
+    for i in range(1, len(best)):
+        kept[i] &= kept[above[i]]
     return kept
 
 
@@ -304,10 +356,6 @@ def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
 
 
 def _chosen_text(nodes: list[Node], margin: np.ndarray) -> str:
-    for i, node in enumerate(nodes):
-        # Plain paragraphs and headings of a container follow it.
-        if node.depth > 2 and node.marks == {_PROSE}:
-            margin[i] = max(margin[i], 0.01)
     kept = choose(np.array([v.parent for v in nodes]), margin)
     texts: dict[int, str] = {}
     for node, keep in zip(nodes, kept):

@@ -205,6 +205,31 @@ def test_page_text():
     assert page_text.main_texts([page, "", page], model) == ["A & B\n\none two three\n\nfour five", "", "A & B\n\none two three\n\nfour five"]
 
 
+def test_page_text_leaves_out_adverts_share_links_and_comments():
+    # A made-up page: plain paragraphs that are no part of the article, and comments in a container with another name.
+    first, second = "One long sentence of the article stands here.", "They said the report had links to share prices."
+    article = f"<article><h1>A title</h1><p class=\"a\"\">{first}</p><p>Advertisement</p><p title=it's>{second}</p><p>Share this: Facebook Twitter Email</p><p>It's short.</p></article>"
+    comment = "<li><p>{0}, 2 hours ago</p><p>{1}</p><p>Reply</p></li>"
+    responses = "".join(comment.format(*c) for c in (("Ann", "So true, I agree with all of this"), ("Bo", "No way this is right")))
+    page = f'<body>{article}<section id="responses"><ol>{responses}</ol></section></body>'
+    assert page_text.main_texts([page], page_text.fit_page_model()) == ["\n\n".join(("A title", first, second, "It's short."))]
+
+
+def test_choice_of_nodes_is_the_most_likely_one():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        parent = np.array([-1, *(rng.integers(0, i) for i in range(1, 8))])
+        margin = rng.normal(0, 2, 8)
+
+        def chance(kept):
+            # The root is kept; nodes below a dropped one are not asked for.
+            return sum(-np.logaddexp(0, -margin[i] if kept[i] else margin[i]) for i in range(1, 8) if kept[parent[i]])
+
+        sets = [[True, *(bool(bits >> i & 1) for i in range(7))] for bits in range(128)]
+        sets = [kept for kept in sets if all(kept[parent[i]] or not kept[i] for i in range(1, 8))]
+        assert page_text.choose(parent, margin).tolist() == max(sets, key=chance)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
