@@ -8,17 +8,16 @@ nothing is shuffled to take a sample.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knit.operators import graph as G
-from knit.operators import triangles as T
 
-# Edges per color class below which a graph is counted exactly: the sample
-# must stay large for the estimate to be tight.
-DEFAULT_SAMPLE_EDGES = 20_000_000
+#: Wedges looked at for a triangle estimate.  If a share ``c`` of the wedges closes, the
+#: estimate's relative standard error is about ``sqrt((1 - c) / (c * WEDGES))``: 1 % at ``c = 0.01``.
+WEDGES = 1_000_000
+#: Pairs of neighbors looked at for each account: a standard error of at most 0.011.
+PAIRS = 2_000
 
 
 def _unit_hash(*cols, seed: int) -> F.Column:
@@ -27,39 +26,63 @@ def _unit_hash(*cols, seed: int) -> F.Column:
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
-def color_classes(edge_count: int, sample_edges: int = DEFAULT_SAMPLE_EDGES) -> int:
-    """Number of colors for colorful sampling: the monochromatic sample keeps
-    about ``edge_count / colors`` edges, at least ``sample_edges``."""
-    return max(1, math.isqrt(max(edge_count, 0) // max(sample_edges, 1)))
+def _pair_count(items: str) -> F.Column:
+    return F.size(items).cast("double") * (F.size(items) - 1) / 2
+
+
+def sampled_pairs(lists: DataFrame, items: str, step: F.Column, seed: int) -> DataFrame:
+    """``vertex, x, y``: about every ``step``-th pair of entries of each list, from a random start.
+
+    The pairs of a list are numbered, so only those taken are ever made.  Each
+    pair has the same chance; with a ``step`` of 1 all are taken once.
+    """
+    start = _unit_hash("vertex", seed=seed) * step
+    picks = F.ceil((_pair_count(items) - start) / step)
+
+    def pair(t):
+        # Pair k joins entry j with an entry i < j, where k = j (j - 1) / 2 + i.
+        k = F.floor(start + t * step)
+        j = F.floor((1 + F.sqrt(1 + 8 * k.cast("double"))) / 2)
+        i = k - F.floor(j * (j - 1) / 2)
+        return F.struct(F.get(items, i.cast("int")).alias("x"), F.get(items, j.cast("int")).alias("y"))
+
+    taken = F.transform(F.sequence(F.lit(0).cast("long"), picks - 1), pair)
+    return lists.where(picks > 0).select("vertex", F.inline(taken))
+
+
+def _tied(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The pairs that are joined by an edge."""
+    placed = pairs.select("vertex", F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
+    return placed.join(edges.select("u", "v"), ["u", "v"])
 
 
-def colorful_triangle_estimate(edges: DataFrame, colors: int, seed: int = 7) -> DataFrame:
-    """``triangles_estimate``: triangles among edges whose two ends got the
-    same one of ``colors`` hash colors, times ``colors**2`` (Pagh and
-    Tsourakakis, 2012).  Unbiased; exactly the triangle count when
-    ``colors == 1``, and 0 for a triangle-free graph."""
-    if colors > 1:
-        cu = F.pmod(F.xxhash64(F.lit(seed), F.col("u")), F.lit(colors))
-        cv = F.pmod(F.xxhash64(F.lit(seed), F.col("v")), F.lit(colors))
-        edges = edges.where(cu == cv)
-    fonl = G.ordered_neighbor_lists(edges.select(F.col("u").alias("src"), F.col("v").alias("dst")), drop_self_loops=True)
-    return T.total_triangles(fonl).select((F.col("triangles") * float(colors * colors)).alias("triangles_estimate"))
+def triangle_estimate(edges: DataFrame, wedges: int = WEDGES, seed: int = 7) -> DataFrame:
+    """``triangles_estimate``: the number of triangles of the simple graph ``edges`` (``u < v``).
+
+    A triangle is one pair of higher-ranked neighbors of its lowest corner.  About
+    ``wedges`` of these pairs are taken evenly from all of them, and the joined ones
+    counted.  Unbiased, and 0 for a graph without triangles.
+    """
+    arcs = edges.select(F.col("u").alias("src"), F.col("v").alias("dst"))
+    lists = G.ordered_neighbor_lists(arcs, drop_self_loops=True).where(F.size("higher") > 1)
+    total = lists.agg(F.sum(_pair_count("higher"))).first()[0] or 0.0
+    step = max(1.0, total / wedges)
+    closed = _tied(sampled_pairs(lists, "higher", F.lit(step), seed), edges)
+    return closed.agg((F.count(F.lit(1)) * F.lit(step)).alias("triangles_estimate"))
 
 
 def sampled_local_clustering(
-    edges: DataFrame, min_degree: int = 100, sample_size: int = 250, seed: int = 11
+    edges: DataFrame, min_degree: int = 100, sample_size: int = 250, pairs: int = PAIRS, seed: int = 11
 ) -> DataFrame:
-    """Local clustering of vertices with at least ``min_degree`` neighbors,
-    estimated from a hash sample of about ``sample_size`` of their neighbors:
-    ``vertex, degree, lcc_estimate`` (the tie density among the sample).
+    """Local clustering of vertices with at least ``min_degree`` neighbors:
+    ``vertex, degree, lcc_estimate``.
 
-    Only the bounded sample is gathered per vertex; the sampled pairs are
-    checked against the edge table with an equi-join.  Vertices with at most
-    ``sample_size`` neighbors keep all of them, so their value is exact.
+    About ``sample_size`` neighbors of each vertex are drawn by hash, then about
+    ``pairs`` pairs of them; the estimate is the share of these pairs that are
+    joined.  So no vertex gathers or emits more than that, however popular it is.
     """
     ends = G.edge_endpoints(edges)
-    deg = G.simple_degrees(edges)
-    big = deg.where(F.col("degree") >= min_degree)
+    big = G.simple_degrees(edges).where(F.col("degree") >= min_degree)
     rate = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("degree"))
     picked = (
         ends.join(big.withColumnRenamed("vertex", "src"), "src")
@@ -67,22 +90,12 @@ def sampled_local_clustering(
         .groupBy(F.col("src").alias("vertex"))
         .agg(F.sort_array(F.collect_list("dst")).alias("s"))
     )
-    firsts = picked.select("vertex", "s", F.posexplode("s").alias("i", "x"))
-    pairs = firsts.select("vertex", "x", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("y"))
-    closed = pairs.join(edges.select(F.col("u").alias("x"), F.col("v").alias("y")), ["x", "y"], "left_semi")
-    links = closed.groupBy("vertex").agg(F.count(F.lit(1)).alias("links"))
-    n = F.size("s").cast("double")
-    return (
-        big.join(picked, "vertex", "left")
-        .join(links, "vertex", "left")
-        .select(
-            "vertex",
-            "degree",
-            F.when(F.coalesce(F.size("s"), F.lit(0)) < 2, F.lit(0.0))
-            .otherwise(F.coalesce("links", F.lit(0)).cast("double") / (n * (n - 1.0) / 2.0))
-            .alias("lcc_estimate"),
-        )
-    )
+    step = F.greatest(F.lit(1.0), _pair_count("s") / pairs)
+    drawn = sampled_pairs(picked, "s", step, seed)
+    looked_at = drawn.groupBy("vertex").agg(F.count(F.lit(1)).alias("n"))
+    links = _tied(drawn, edges).groupBy("vertex").agg(F.count(F.lit(1)).alias("links"))
+    share = F.coalesce(F.col("links") / F.col("n"), F.lit(0.0))
+    return big.join(looked_at, "vertex", "left").join(links, "vertex", "left").select("vertex", "degree", share.alias("lcc_estimate"))
 
 
 def distinct_count_estimate(

@@ -20,27 +20,17 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.undirected_edges(read_follow_arcs(spark, data_dir))
 
 
-def approx_triangle_count(spark: SparkSession, data_dir: str, sample_edges: int = E.DEFAULT_SAMPLE_EDGES) -> DataFrame:
-    """Estimated number of triangles: ``triangles_estimate``.
+def approx_triangle_count(spark: SparkSession, data_dir: str, wedges: int = E.WEDGES, seed: int = 7) -> DataFrame:
+    """Estimated number of triangles, from a sample of ``wedges`` wedges: ``triangles_estimate``."""
+    return E.triangle_estimate(_edges(spark, data_dir), wedges, seed)
 
-    The number of color classes follows from the number of follow rows (a
-    scan with no shuffle; an upper bound of the edge count), so the counted
-    sample keeps about ``sample_edges`` edges; graphs below that are counted
-    exactly.
-    """
-    rows = read_follow_arcs(spark, data_dir).count()
-    return E.colorful_triangle_estimate(_edges(spark, data_dir), E.color_classes(rows, sample_edges))
 
-
-def approx_transitivity(spark: SparkSession, data_dir: str, sample_edges: int = E.DEFAULT_SAMPLE_EDGES) -> DataFrame:
+def approx_transitivity(spark: SparkSession, data_dir: str, wedges: int = E.WEDGES, seed: int = 7) -> DataFrame:
     """Estimated transitivity: ``transitivity_estimate = 3 T_est / wedges``,
     with the exact wedge count (a degree aggregate) and the sampled triangle
     estimate, clipped to ``[0, 1]``."""
     edges = _edges(spark, data_dir)
-    rows = read_follow_arcs(spark, data_dir).count()
-    tri = E.colorful_triangle_estimate(edges, E.color_classes(rows, sample_edges))
-    wedges = C.wedge_count(G.simple_degrees(edges))
-    both = C.side_by_side(tri, wedges)
+    both = C.side_by_side(E.triangle_estimate(edges, wedges, seed), C.wedge_count(G.simple_degrees(edges)))
     est = safe_ratio(3.0 * F.col("triangles_estimate"), F.col("wedges"))
     return both.select(F.least(F.lit(1.0), F.greatest(F.lit(0.0), est)).alias("transitivity_estimate"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from knit.operators import estimates as E
 from knit.operators import graph as G
@@ -27,17 +28,26 @@ def test_small_graphs_are_counted_exactly(spark, data_root):
     assert t == pytest.approx(graph_reports.transitivity(spark, data_dir).collect()[0].transitivity, abs=1e-12)
 
 
-def test_colorful_sampling_is_close(spark, sf01):
+def test_samples_of_wedges_are_close(spark, sf01):
     edges = G.undirected_edges(read_follow_arcs(spark, sf01))
     exact = follow_graph.total_triangles(spark, sf01).collect()[0].triangles
-    for colors in (2, 3):
-        est = E.colorful_triangle_estimate(edges, colors).collect()[0].triangles_estimate
-        assert abs(est - exact) <= 0.05 * exact
+    for seed in range(5):
+        est = E.triangle_estimate(edges, 200_000, seed).collect()[0].triangles_estimate
+        assert est != exact and abs(est - exact) <= 0.05 * exact
+
+
+def test_pairs_are_taken_once_or_evenly(spark):
+    lists = spark.createDataFrame([(1, [*range(40)]), (2, [7, 9]), (3, [5]), (4, [])], "vertex long, s array<long>")
+    rows = E.sampled_pairs(lists, "s", F.lit(1.0), 1).collect()
+    assert sorted(map(tuple, rows)) == [(1, i, j) for i in range(40) for j in range(i + 1, 40)] + [(2, 7, 9)]
+    some = E.sampled_pairs(lists.where("vertex = 1"), "s", F.lit(7.8), 1).collect()
+    assert len({*some}) == len(some) == 100 and all(r.x < r.y for r in some)
 
 
 def test_triangle_free_graph_estimates_zero(spark):
     star = spark.createDataFrame([(0, i) for i in range(1, 50)], "u long, v long")
-    assert E.colorful_triangle_estimate(star, 3).collect()[0].triangles_estimate == 0.0
+    assert E.triangle_estimate(star).collect()[0].triangles_estimate == 0.0
+    assert E.triangle_estimate(star.limit(0)).collect()[0].triangles_estimate == 0.0
 
 
 def test_follower_counts(spark, sf01):
