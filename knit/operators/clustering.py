@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knit.functions.columns import safe_ratio
+from knit.operators.graph import orient_edges
+from knit.operators.triangles import close_triangles
 
 
 def lcc_column(degree: str = "degree", triangles: str = "triangles"):
@@ -109,3 +111,28 @@ def average_local_clustering(local: DataFrame) -> DataFrame:
         F.count(F.when(eligible, 1)).alias("eligible"),
         F.avg(F.when(eligible, F.col("lcc"))).alias("mean_lcc_eligible"),
     )
+
+
+def network_constraint(arcs: DataFrame) -> DataFrame:
+    """Burt's network constraint: ``vertex, degree, constraint_score``; low scores mark brokers.
+
+    Vertex ``i`` spends ``1 / k(i)`` of its ties on each neighbor ``j``, and through
+    every common neighbor ``q`` a further ``1 / (k(i) k(q))``; the score sums the
+    squares over all ``j``.  The sum over ``q`` is the same for both ends of an
+    edge, so it is added up once for each edge from the triangles, whose corners
+    carry their degrees: no lookup follows the triangle list.
+    """
+    ties = orient_edges(arcs, drop_self_loops=True).select(F.col("src_rank").alias("low"), F.col("dst_rank").alias("high"))
+    lists = ties.groupBy(F.col("low").alias("vertex")).agg(F.sort_array(F.collect_list("high")).alias("higher"))
+    side = lambda low, high, third: F.struct(F.col(low).alias("low"), F.col(high).alias("high"), (1.0 / F.col(f"{third}.degree")).alias("w"))
+    through = (
+        close_triangles(lists)
+        .select(F.inline(F.array(side("a", "b", "c"), side("a", "c", "b"), side("b", "c", "a"))))
+        .groupBy("low", "high")
+        .agg(F.sum("w").alias("w"))
+    )
+    spent = F.pow(1.0 + F.coalesce("w", F.lit(0.0)), F.lit(2.0)).alias("spent")
+    ends = F.array(F.struct(F.col("low").alias("end"), spent), F.struct(F.col("high").alias("end"), spent))
+    scores = ties.join(through, ["low", "high"], "left").select(F.inline(ends)).groupBy("end").agg(F.sum("spent").alias("spent"))
+    degree = F.col("end.degree").cast("long")
+    return scores.select("end.vertex", degree.alias("degree"), (F.col("spent") / degree / degree).alias("constraint_score"))

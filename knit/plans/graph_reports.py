@@ -254,6 +254,12 @@ def edge_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_brokerage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account's neighbors know each other, by Burt's network constraint:
+    ``vertex, degree, constraint_score``.  Accounts that link separate circles score lowest."""
+    return C.network_constraint(read_follow_arcs(spark, data_dir))
+
+
 def four_clique_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of 4-cliques and of triangles: ``cliques, triangles``.
 
@@ -663,6 +669,20 @@ SELECT es.u, es.v, es.support,
 FROM es JOIN k ku ON ku.v = es.u JOIN k kv ON kv.v = es.v
 """
 
+ACCOUNT_BROKERAGE_SQL = f"""
+WITH {_G},
+ends AS (SELECT u AS i, v AS j FROM edges UNION ALL SELECT v, u FROM edges),
+through AS (
+  SELECT ij.i, ij.j, sum(1.0 / CAST(k.k AS DOUBLE)) AS w
+  FROM ends ij JOIN ends iq ON iq.i = ij.i JOIN ends jq ON jq.i = ij.j AND jq.j = iq.j JOIN k ON k.v = iq.j
+  GROUP BY ij.i, ij.j
+)
+SELECT i AS vertex, CAST(count(*) AS BIGINT) AS degree,
+       sum(pow((1 + coalesce(w, 0)) / CAST(k.k AS DOUBLE), 2)) AS constraint_score
+FROM ends LEFT JOIN through USING (i, j) JOIN k ON k.v = i
+GROUP BY i
+"""
+
 FOUR_CLIQUE_COUNT_SQL = f"""
 WITH {_G},
 c4 AS (

@@ -54,6 +54,7 @@ CASES = [
     (graph_reports, "clustering_change", ["vertex"]),
     (graph_reports, "edge_triangle_support", ["u", "v"]),
     (graph_reports, "edge_clustering", ["u", "v"]),
+    (graph_reports, "account_brokerage", ["vertex"]),
     (graph_reports, "four_clique_count", None),
     (graph_reports, "top_triangle_accounts", ["rank"]),
     (graph_reports, "top_clustered_accounts", ["rank"]),

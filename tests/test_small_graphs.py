@@ -193,3 +193,15 @@ def test_hub_with_a_third_of_the_edges(spark):
     ties = {(min(a, b), max(a, b)) for a, b in others if a != b}
     assert hub_row.degree == len(range(1, n, 3))
     assert hub_row.triangles == sum(1 for a, b in ties if a % 3 == 1 and b % 3 == 1)
+
+
+def test_network_constraint_is_low_for_the_link_between_two_circles(spark):
+    # Two triangles joined through vertex 0, and a self-follow and a repeat that don't count.
+    ties = [(1, 2), (2, 3), (1, 3), (4, 5), (5, 6), (4, 6), (0, 1), (0, 4), (0, 0), (2, 1)]
+    found = {r.vertex: (r.degree, r.constraint_score) for r in C.network_constraint(spark.createDataFrame(ties, "src long, dst long")).collect()}
+    near = {v: {a + b - v for a, b in ties if v in (a, b) and a != b} for v in range(7)}
+    share = lambda v: 1 / len(near[v])
+    expected = {i: sum((share(i) + sum(share(i) * share(q) for q in near[i] & near[j])) ** 2 for j in near[i]) for i in near}
+    assert {v: len(n) for v, n in near.items()} == {v: d for v, (d, _) in found.items()}
+    assert all(abs(found[v][1] - c) < 1e-12 for v, c in expected.items())
+    assert min(found, key=lambda v: found[v][1]) == 0 and abs(found[0][1] - 0.5) < 1e-12
