@@ -99,7 +99,8 @@ def fit_language_model(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS, m
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     shares = labelled.groupBy(F.col("lang").alias("of_lang")).agg((F.lit(float(max_docs)) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    sample = labelled.join(shares, F.col("lang") == F.col("of_lang")).where(drawn).select("lang", "text")
+    # One row for each language, as many as the model holds: with these sent to the scan, only drawn texts leave it.
+    sample = labelled.join(F.broadcast(shares), F.col("lang") == F.col("of_lang")).where(drawn).select("lang", "text")
     counts = (
         sample.mapInArrow(_count_terms, "lang string, n int, term long, times long").groupBy("lang", "n", "term").agg(F.sum("times").alias("times"))
     )
