@@ -81,40 +81,49 @@ def _format_turns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return data, ends[:, 2], ends[:, 0], ends[:, 1]
 
 
-def _format(batches):
-    """Turns in order to conversations; the last conversation of a block waits for more of its turns."""
-    waiting: list = []  # conversation id, pieces of its bytes, spans, turns, bytes so far
+def _starts(batch: pa.RecordBatch) -> np.ndarray:
+    """Where each conversation of a sorted batch starts."""
+    codes = batch.column("conv_id").dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return np.flatnonzero(np.diff(codes, prepend=-1))
 
-    def done():
-        key, pieces, spans, turns, _ = waiting
-        return {"conv_id": key, "formatted": b"".join(pieces).decode(), "loss_spans": spans, "n_turns": turns}
 
-    schema = pa.schema(
-        [("conv_id", pa.int64()), ("formatted", pa.string()), ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("n_turns", pa.int64())]
-    )
+def _whole_conversations(batches):
+    """The batches cut anew, so that no conversation's turns stand in two of them."""
+    waiting: list[pa.RecordBatch] = []
     for batch in blocks(batches, "text"):
-        data, ends, text_starts, text_ends = _format_turns(batch)
-        ids = batch.column("conv_id").to_pylist()
-        trained = pc.fill_null(pc.equal(batch.column("role"), "assistant"), False).to_pylist()
-        rows, first = [], 0
-        for i in range(1, len(ids) + 1):
-            if i < len(ids) and ids[i] == ids[first]:
-                continue
-            begin = int(ends[first - 1]) if first else 0
-            if not waiting or waiting[0] != ids[first]:
-                if waiting:
-                    rows.append(done())
-                waiting[:] = [ids[first], [], [], 0, 0]
-            shift = waiting[4] - begin
-            waiting[1].append(data[begin : ends[i - 1]].tobytes())
-            waiting[2].extend({"start": int(text_starts[j]) + shift, "stop": int(text_ends[j]) + shift} for j in range(first, i) if trained[j])
-            waiting[3] += i - first
-            waiting[4] += int(ends[i - 1]) - begin
-            first = i
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        last = int(_starts(batch)[-1]) if len(batch) else 0
+        if not waiting or (last == 0 and waiting[0]["conv_id"][0] == batch["conv_id"][0]):
+            if last:
+                yield batch.slice(0, last)
+            waiting.append(batch.slice(last))
+        else:
+            yield pa.concat_batches([*waiting, batch.slice(0, last)])
+            waiting = [batch.slice(last)]
     if waiting:
-        yield pa.RecordBatch.from_pylist([done()], schema)
+        yield pa.concat_batches(waiting)
+
+
+def _format(batches):
+    """Turns in order to conversations, whose texts are stretches of the assembled buffer."""
+    for batch in _whole_conversations(batches):
+        if not len(batch):
+            continue
+        data, ends, text_starts, text_ends = _format_turns(batch)
+        starts = _starts(batch)
+        turns = np.diff(starts, append=len(batch))
+        offsets = np.append(0, ends[starts + turns - 1])
+        trained = pc.fill_null(pc.equal(batch.column("role"), "assistant"), False).to_numpy(zero_copy_only=False)
+        begins = np.repeat(offsets[:-1], turns)[trained]
+        spans = pa.StructArray.from_arrays([pa.array(at[trained] - begins) for at in (text_starts, text_ends)], ["start", "stop"])
+        spans_before = np.append(0, np.cumsum(trained))[np.append(starts, len(batch))]
+        yield pa.record_batch(
+            {
+                "conv_id": batch.column("conv_id").take(pa.array(starts)),
+                "formatted": pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)),
+                "loss_spans": pa.ListArray.from_arrays(pa.array(spans_before.astype(np.int32)), spans),
+                "n_turns": pa.array(turns),
+            }
+        )
 
 
 def format_chats(turns: DataFrame) -> DataFrame:

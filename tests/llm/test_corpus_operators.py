@@ -136,6 +136,20 @@ def test_chats_can_be_read_back(spark):
     assert chat.loss_text(found[1].formatted, found[1].loss_spans) == turns[1][3]
 
 
+@pytest.mark.parametrize("rows_in_a_batch", [1, 2, 3, 100])
+def test_chats_that_span_batches(spark, rows_in_a_batch):
+    # Made-up turns: long and short conversations, one of them without an id.
+    ids = [None, None, 1, 2, 2, 2, 2, 2, 3, 4, 4]
+    turns = [(c, i, ("user", "assistant", None)[i % 3], f"é{i}" * (i % 4)) for i, c in enumerate(ids)]
+    table = pa.table({n: list(v) for n, v in zip(("conv_id", "turn", "role", "text"), zip(*turns))})
+    rows = [r for b in chat._format(iter(table.to_batches(rows_in_a_batch))) for r in b.to_pylist()]
+    assert [(r["conv_id"], r["n_turns"]) for r in rows] == [(None, 2), (1, 1), (2, 5), (3, 1), (4, 2)]
+    for r in rows:
+        own = [(role, text) for c, _, role, text in turns if c == r["conv_id"]]
+        assert chat.read_turns(r["formatted"]) == [(role or "", text) for role, text in own]
+        assert chat.loss_text(r["formatted"], r["loss_spans"]) == "".join(text for role, text in own if role == "assistant")
+
+
 def test_fingerprints_follow_content():
     rng = random.Random(2)
     a, b = prose(rng, 200), prose(rng, 200)
