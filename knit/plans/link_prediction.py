@@ -13,7 +13,8 @@ past graph:
 - the log of the product of the two degrees (preferential attachment).
 
 A logistic regression (Spark ML) is trained on a hash-chosen 80 % of the
-pairs and scored on all of them; the held-out 20 % measure it.
+pairs and scored on all of them; the held-out 20 % measure it.  Ties and
+features are written once, as fitting and scoring read them many times.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from knit.functions.columns import utc_timestamp
 from knit.operators import graph as G
 from knit.plans.graph_reports import timed_edges
+from knit.session import stored
 from knit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -79,29 +81,25 @@ def pair_features(pairs: DataFrame, past: DataFrame) -> DataFrame:
     """Past-graph features for each pair ``u, v``: :data:`PAIR_FEATURES` added."""
     deg = G.simple_degrees(past)
     adj = G.edge_endpoints(past).select(F.col("src").alias("x"), F.col("dst").alias("w"))
+    weight = 1.0 / F.log(F.greatest(F.col("degree"), F.lit(2)).cast("double"))
+    weighted = adj.join(deg.select(F.col("vertex").alias("w"), weight.alias("weight")), "w")
     du = deg.select(F.col("vertex").alias("u"), F.col("degree").alias("ku"))
     dv = deg.select(F.col("vertex").alias("v"), F.col("degree").alias("kv"))
     ranked = pairs.join(du, "u", "left").join(dv, "v", "left").fillna(0, ["ku", "kv"])
     u_low = F.struct(F.col("ku"), F.col("u")) < F.struct(F.col("kv"), F.col("v"))
-    oriented = ranked.select(
-        "u", "v",
-        F.when(u_low, F.col("u")).otherwise(F.col("v")).alias("x"),
-        F.when(u_low, F.col("v")).otherwise(F.col("u")).alias("y"),
-    )
+    ranked = ranked.withColumns({"x": F.when(u_low, F.col("u")).otherwise(F.col("v")), "y": F.when(u_low, F.col("v")).otherwise(F.col("u"))})
+    # One row per neighbor of a pair's lower end moves to the other end: it holds three ids and no more.
     shared = (
-        oriented.join(adj, "x")
-        .join(adj.select(F.col("x").alias("y"), "w"), ["y", "w"], "left_semi")
-        .join(deg.select(F.col("vertex").alias("w"), F.col("degree").alias("kw")), "w")
-        .groupBy("u", "v")
-        .agg(
-            F.count(F.lit(1)).alias("common"),
-            F.sum(1.0 / F.log(F.greatest(F.col("kw"), F.lit(2)).cast("double"))).alias("adamic_adar"),
-        )
+        ranked.select("x", "y")
+        .join(adj, "x")
+        .join(weighted.withColumnRenamed("x", "y"), ["y", "w"])
+        .groupBy("x", "y")
+        .agg(F.count(F.lit(1)).alias("common"), F.sum("weight").alias("adamic_adar"))
     )
     common = F.coalesce("common", F.lit(0)).cast("double")
     union_size = F.col("ku") + F.col("kv") - common
-    return ranked.join(shared, ["u", "v"], "left").select(
-        *[c for c in ranked.columns if c not in ("ku", "kv")],
+    return ranked.join(shared, ["x", "y"], "left").select(
+        *pairs.columns,
         common.alias("common"),
         F.when(union_size > 0, common / union_size).otherwise(F.lit(0.0)).alias("jaccard"),
         F.coalesce("adamic_adar", F.lit(0.0)).alias("adamic_adar"),
@@ -112,11 +110,11 @@ def pair_features(pairs: DataFrame, past: DataFrame) -> DataFrame:
 def link_prediction_of(follows: DataFrame, cutoff: str = DEFAULT_CUTOFF, seed: int = 5):
     """``(scored, heldout_auc)``: every candidate pair ``u, v, label, split,
     score`` and the ROC AUC on the held-out pairs (None without both labels)."""
-    edges = timed_edges(follows)
+    edges = stored(timed_edges(follows), "timed-ties")
     past = edges.where(F.col("formed") < utc_timestamp(cutoff)).select("u", "v")
-    data = pair_features(candidate_pairs(edges, cutoff, seed), past).withColumn(
-        "split", F.when(F.pmod(F.xxhash64(F.lit(seed + 1), "u", "v"), F.lit(5)) == 0, "test").otherwise("train")
-    )
+    pairs = stored(candidate_pairs(edges, cutoff, seed), "candidate-pairs")
+    split = F.when(F.pmod(F.xxhash64(F.lit(seed + 1), "u", "v"), F.lit(5)) == 0, "test").otherwise("train")
+    data = stored(pair_features(pairs, past).withColumn("split", split), "pair-features")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PAIR_FEATURES, outputCol="raw"),

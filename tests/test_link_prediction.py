@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import pytest
+
 from knit.plans import link_prediction as L
 from knit.plans.graph_reports import timed_edges
 from knit.sources.tables import read_table
@@ -38,3 +41,17 @@ def test_model_beats_chance_on_held_out_pairs(spark, data_root):
     scored, auc = L.link_prediction_of(read_table(spark, os.path.join(data_root, "sf0.01"), "follows"))
     assert auc is not None and auc > 0.55
     assert scored.where("score < 0 OR score > 1").count() == 0
+
+
+def test_scores_are_read_from_features_written_once(spark, data_root):
+    scored, _ = L.link_prediction_of(read_table(spark, os.path.join(data_root, "sf0.001"), "follows"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_features_of_pairs_with_shared_neighbors(spark):
+    past = spark.createDataFrame([(1, 3), (2, 3), (1, 4), (2, 4), (4, 5)], "u long, v long")
+    pairs = spark.createDataFrame([(1, 2), (3, 5), (1, 9)], "u long, v long")
+    got = {(r.u, r.v): (r.common, r.jaccard, r.adamic_adar) for r in L.pair_features(pairs, past).collect()}
+    both = 1 / math.log(2) + 1 / math.log(3)
+    assert got == {(1, 2): (2, 1.0, pytest.approx(both)), (3, 5): (0, 0.0, 0.0), (1, 9): (0, 0.0, 0.0)}
