@@ -18,6 +18,9 @@ from knit.operators import graph as G
 WEDGES = 1_000_000
 #: Pairs of neighbors looked at for each account: a standard error of at most 0.011.
 PAIRS = 2_000
+#: Rows from which a key gets a sketch.  A sketch takes some 13 KB however few rows it has seen,
+#: so with one for every key, memory would grow with the number of keys.
+SKETCHED_ROWS = 10_000
 
 
 def _unit_hash(*cols, seed: int) -> F.Column:
@@ -99,25 +102,20 @@ def sampled_local_clustering(
 
 
 def distinct_count_estimate(
-    rows: DataFrame, key: str, value: str, exact_below: int = 100, rsd: float = 0.01
+    rows: DataFrame, key: str, value: str, exact_below: int = 100, rsd: float = 0.01, sketched_rows: int = SKETCHED_ROWS
 ) -> DataFrame:
     """Distinct ``value`` count per ``key``: ``key, estimate``.
 
-    A HyperLogLog++ sketch per key (``approx_count_distinct``) gives the
-    estimate in one map-side-combined aggregation.  Keys whose estimate is
-    within a margin of ``exact_below`` are recounted exactly; their groups are
-    small by construction, so the exact pass stays cheap.
+    Keys with more than ``sketched_rows`` rows get a HyperLogLog++ sketch
+    (``approx_count_distinct``), combined map-side; there are at most
+    ``rows / sketched_rows`` of them.  All other keys are counted exactly, and
+    so are those whose estimate is within a margin of ``exact_below``.
     """
-    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias("estimate"))
-    small = est.where(F.col("estimate") <= int(exact_below * 1.5)).select(key)
-    exact = (
-        rows.join(small, key, "left_semi")
-        .select(key, value)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, key, "left").select(key, F.coalesce("exact", "estimate").alias("estimate"))
+    frequent = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > sketched_rows).select(key)
+    sketched = rows.join(frequent, key, "left_semi").groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias("estimate"))
+    sketched = sketched.where(F.col("estimate") > int(exact_below * 1.5))
+    others = rows.join(sketched.select(key), key, "left_anti").select(key, value).distinct()
+    return others.groupBy(key).agg(F.count(F.lit(1)).alias("estimate")).unionByName(sketched)
 
 
 def degree_quantiles(degrees: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10_000) -> DataFrame:

@@ -94,3 +94,11 @@ def test_degree_quantiles(spark, sf01):
         hi = sum(d <= r.degree for d in degrees)
         target = r.q * n
         assert lo - 0.005 * n <= target <= hi + 0.005 * n
+
+
+def test_only_keys_with_many_rows_are_estimated(spark):
+    rows = spark.range(60_000).selectExpr("id % 20 as k", "id as v").unionByName(spark.range(30_000).selectExpr("20L as k", "id % 90 as v"))
+    got = {r.k: r.estimate for r in E.distinct_count_estimate(rows, "k", "v").collect()}
+    assert got == {**dict.fromkeys(range(20), 3000), 20: 90}
+    sketched = {r.k: r.estimate for r in E.distinct_count_estimate(rows, "k", "v", sketched_rows=2000).collect()}
+    assert sketched != got and all(abs(sketched[k] - n) <= 0.05 * n for k, n in got.items())
