@@ -164,8 +164,9 @@ def train_bot_model(inputs: DataFrame, labels: DataFrame, model_path: str, holdo
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
-    model = pipeline.fit(train)
-    model.write().save(model_path)
+    pipeline.fit(train).write().save(model_path)
+    # A fitted model holds on to its session, which can't always be sent to tasks; a loaded one does not.
+    model = load_bot_model(model_path)
     counts = held.groupBy("label").count().collect()
     by_label = {r["label"]: r["count"] for r in counts}
     auc = None

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from knit.functions.columns import utc_timestamp
 from knit.operators import graph as G
 from knit.plans.graph_reports import timed_edges
-from knit.session import stored
+from knit.session import scratch_path, stored
 from knit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -122,15 +122,18 @@ def link_prediction_of(follows: DataFrame, cutoff: str = DEFAULT_CUTOFF, seed: i
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
-    model = pipeline.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
+    # A fitted model holds on to its session, which can't always be sent to tasks; a loaded one does not.
+    path = scratch_path(follows.sparkSession, "link-model")
+    pipeline.fit(data.where(F.col("split") == "train")).write().save(path)
+    model = PipelineModel.load(path)
+    score = vector_to_array("probability")[1].alias("score")
+    scored = stored(model.transform(data).select("u", "v", F.col("label").cast("int").alias("label"), "split", score, "rawPrediction"), "scored-pairs")
     held = scored.where(F.col("split") == "test")
     labels = {r["label"] for r in held.select("label").distinct().collect()}
     auc = None
-    if labels == {0.0, 1.0}:
+    if labels == {0, 1}:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
-    out = scored.select("u", "v", F.col("label").cast("int").alias("label"), "split", vector_to_array("probability")[1].alias("score"))
-    return out, auc
+    return scored.drop("rawPrediction"), auc
 
 
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from knit.plans import link_prediction as L
+from knit.plans.accounts import bot_classifier
 from knit.plans.graph_reports import timed_edges
 from knit.sources.tables import read_table
 from tests.helpers import assert_matches_sql
@@ -55,3 +58,12 @@ def test_features_of_pairs_with_shared_neighbors(spark):
     got = {(r.u, r.v): (r.common, r.jaccard, r.adamic_adar) for r in L.pair_features(pairs, past).collect()}
     both = 1 / math.log(2) + 1 / math.log(3)
     assert got == {(1, 2): (2, 1.0, pytest.approx(both)), (3, 5): (0, 0.0, 0.0), (1, 9): (0, 0.0, 0.0)}
+
+
+def test_models_work_in_a_session_that_has_observed_a_query(spark, data_root):
+    counts = Observation()
+    spark.range(3).observe(counts, F.count(F.lit(1)).alias("rows")).collect()
+    assert counts.get["rows"] == 3
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert L.link_prediction(spark, data_dir).count() > 0
+    assert bot_classifier(spark, data_dir).count() > 0
