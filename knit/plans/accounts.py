@@ -24,7 +24,7 @@ from knit.operators import graph as G
 from knit.operators import triangles as T
 from knit.plans.follow_tables import latest_labels
 from knit.plans.graph_reports import reciprocated_arcs
-from knit.session import scratch_path
+from knit.session import scratch_path, stored
 from knit.sources.tables import follow_arcs, read_table
 
 log = logging.getLogger(__name__)
@@ -192,7 +192,8 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, and score every account: ``account_id, score``.  Logs the quality on held-out reviews."""
     follows = read_table(spark, data_dir, "follows")
     accounts = read_table(spark, data_dir, "accounts")
-    inputs = model_inputs(graph_features(follows, accounts), accounts)
+    # Written once: fitting, measuring and scoring would each count all triangles again.
+    inputs = stored(model_inputs(graph_features(follows, accounts), accounts), "model-inputs")
     fitted = train_bot_model(inputs, read_table(spark, data_dir, "account_labels"), scratch_path(spark, "bot-model"))
     log.info("area under the ROC curve on held-out reviews: %s", fitted.heldout_auc)
     return score_accounts(load_bot_model(fitted.path), inputs)

@@ -27,3 +27,9 @@ def test_detector_ranks_held_out_bots_first(spark, data_root):
     scores = A.score_accounts(A.load_bot_model(fitted.path), inputs)
     assert scores.count() == accounts.count()
     assert scores.where("score < 0 or score > 1 or score is null").count() == 0
+
+
+def test_scores_are_read_from_inputs_written_once(spark, data_root):
+    scores = A.bot_classifier(spark, os.path.join(data_root, "sf0.001"))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
