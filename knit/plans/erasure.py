@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from knit.session import scratch_path
+from knit.session import scratch_path, stored
 from knit.sources import sinks
 from knit.sources.tables import read_table
 
@@ -71,6 +71,8 @@ def erase_accounts(tables: dict[str, DataFrame], erased: DataFrame, out: str) ->
     ``out``.
     """
     spark = erased.sparkSession
+    # Once written, the ids have a known size: while they are few, Spark sends them to the tables and moves no table.
+    erased = stored(erased, "erased-ids")
     staging, report = sinks.staging_path(out), []
     for name, table in tables.items():
         path = f"{staging}/{name}.parquet"

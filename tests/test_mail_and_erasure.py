@@ -60,3 +60,12 @@ def test_erasure_fails_if_an_id_is_left(spark, scratch_dir, monkeypatch):
     with pytest.raises(RuntimeError, match="left in account_labels"):
         erasure.erase_accounts({"account_labels": labels}, erased, f"{scratch_dir}/out")
     assert not os.path.exists(f"{scratch_dir}/out")
+
+
+def test_erased_ids_are_worked_out_once(spark, scratch_dir, monkeypatch):
+    seen, write = [], erasure._write
+    monkeypatch.setattr(erasure, "_write", lambda name, table, erased, path: seen.append(erased) or write(name, table, erased, path))
+    accounts = spark.createDataFrame([(1, "active"), (2, " Deactivated "), (3, "deactivated")], "account_id long, status string")
+    report = erasure.erase_accounts({"accounts": accounts}, erasure.closed_accounts(accounts), f"{scratch_dir}/kept")
+    assert [tuple(r) for r in report.collect()] == [("accounts", 3, 2, 0, 1)]
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
